@@ -216,3 +216,26 @@ def tax_rates_feed(spark: SparkSession, data_dir: str, tax_rates: str = "us,ca")
     """Per shop, the tax-rates JSON object for the requested countries, with provinces."""
     from feedforge.operators.taxes import tax_rates_json
     return tax_rates_json(Catalog(spark, data_dir).table("shop_countries"), tax_rates)
+
+
+def _default_lines(cat: Catalog, spec: FeedSpec) -> DataFrame:
+    from feedforge.operators.feed import DEFAULT_COLUMNS
+    from feedforge.operators.sinks import numbered_lines
+    rows = products_spine(cat, spec)
+    feed = rows.select("shop_id", "product_number", "variant_id",
+                       *[blank(F.col(c)).alias(c) for c in DEFAULT_COLUMNS])
+    return numbered_lines(feed, DEFAULT_COLUMNS, ["product_number", "variant_id"], spec.dialect)
+
+
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default feed as delimited text lines per shop: header first, then rows by product, variant."""
+    return _default_lines(Catalog(spark, data_dir), FeedSpec())
+
+
+def write_default_feed(spark: SparkSession, data_dir: str, out_dir: str, compressed: bool = False) -> list[int]:
+    """Write the default feed as one delimited file per shop under ``out_dir``; resumable.
+
+    Returns the shops written by this call (shops finished by an earlier run are skipped).
+    """
+    from feedforge.operators.sinks import write_lines
+    return write_lines(_default_lines(Catalog(spark, data_dir), FeedSpec()), out_dir, compressed=compressed)
