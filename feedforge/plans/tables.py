@@ -188,3 +188,20 @@ def contextual_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.select("shop_id", "country", "file", "line_no",
                      F.coalesce(last_segment(id_text), F.lit("")).alias("id"),
                      F.coalesce(pricing, F.lit("null")).alias("contextual_price"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for shop_table.
+SHOP_TABLE_SQL = """
+WITH s AS (
+  SELECT shop_id,
+         coalesce(json_extract_string(shop_doc, '$.data.shop.primaryDomain.host'), '') AS domain,
+         coalesce(json_extract_string(shop_doc, '$.data.shop.billingAddress.countryCodeV2'), '') AS country_code,
+         coalesce(json_extract_string(shop_doc, '$.data.shop.createdAt'), '') AS created_at
+  FROM shops)
+SELECT shop_id, domain, country_code, created_at,
+       CASE WHEN domain = '' OR NOT regexp_full_match(domain, '[A-Za-z0-9._-]+') THEN ''
+            WHEN length(replace(domain, 'www.', '')) - length(replace(replace(domain, 'www.', ''), '.', '')) < 2
+              THEN 'www.' || replace(domain, 'www.', '')
+            ELSE replace(domain, 'www.', '') END AS link_host
+FROM s
+"""
