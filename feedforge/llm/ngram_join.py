@@ -130,8 +130,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     members = banded.select("text_key", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("text_key").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = members.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("text_key"), F.ceil(F.col("size") / BUCKET_PART)))
-    before = F.lag("text_key").over(Window.partitionBy("bucket", "part").orderBy("text_key"))
-    pairs = shared.select("text_key", F.explode(F.array_distinct(F.array("first", before))).alias("other"))
+    shared = shared.withColumn("before", F.lag("text_key").over(Window.partitionBy("bucket", "part").orderBy("text_key")))
+    pairs = shared.select("text_key", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
     return pairs.where("other < text_key").select(F.col("other").alias("a"), F.col("text_key").alias("b")).distinct()
 
 
