@@ -130,7 +130,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
             row[:min(width, len(vector))] = vector[:width]
         return out
 
-    def build(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         pages = build_tree(rows["vec_id"].to_numpy(np.int64), matrix(rows["vector"]), longest)
         pages.insert(0, "tree", key[0])
         return pages
@@ -138,7 +138,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     numbered = kept.withColumn("tree", F.pmod(F.xxhash64("vec_id"), F.lit(trees)))
     index = stage(numbered.groupBy("tree").applyInPandas(build, TREE), "metric-trees")
 
-    def search(key, asked: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, asked: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(pages):
             tree = Tree(pages, longest)
@@ -148,7 +148,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     asked = usable(queries).dropDuplicates(["vec_id"])
     blocks = max(1, -(-asked.count() // BLOCK_ROWS))
-    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).cast("long").alias(name)
+    every = lambda n, name: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias(name)
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).select("vec_id", "vector", "block", every(trees, "tree"))
     pages = index.select("*", every(blocks, "block"))
     found = asked.groupBy("tree", "block").cogroup(pages.groupBy("tree", "block")).applyInPandas(search, "query_id long, vec_id long, score long")
