@@ -91,8 +91,26 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: list[Rule] = RULES)
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("blocked_odds") >= 0.5, "block").otherwise("allow")))
 
 
+#: Words in the host names of sites that a corpus should leave out, and of sites like those it wants.
+BLOCKED_WORDS = """adserver ads track tracker popup banner clickbait casino poker slots jackpot roulette betting bets win free-spins lottery
+pills viagra pharma cheap-meds diet-pills steroids adult porn xxx sex escort cams nude dating-now spam link-farm seo-links backlinks
+payday-loans quick-cash crypto-profit warez cracks keygen torrent malware phishing fake-shop replica-watches""".split()
+WANTED_WORDS = """news daily times herald tribune library archive museum gallery theatre orchestra university college school institute
+research science physics chemistry biology history heritage geography weather climate garden nature forest river mountain ocean travel
+transport railway city village council parliament court law health hospital clinic kitchen recipes bakery coffee sports football tennis
+chess music guitar books reader writer poetry story letters language dictionary translation software developer linux python docs manual
+forum community family children parents animals birds horse cats photo design architecture furniture house energy solar water harbour
+thread other northern another there this that then other weather together rather the and with from which ending meeting reading""".split()
+
+
+def example_urls(spark: SparkSession) -> DataFrame:
+    """A small labelled table (url, verdict): each word as the host name of sites that differ in nothing else."""
+    shapes = ["https://www.{}.example.com/en/1234", "http://{}.example.net/de/77.html", "https://m.{}.example.org/fr/", "https://blog.{}.example.com/es/905"]
+    rows = [(shape.format(word), verdict) for words, verdict in ((BLOCKED_WORDS, "block"), (WANTED_WORDS, "allow"))
+            for word in words for shape in shapes]
+    return spark.createDataFrame(rows, "url string, verdict string")
+
+
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages judged by their URL. The pages that a rule decides are the labelled examples for the others."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labelled = with_rule(with_parts(pages), RULES).where("verdict is not null").select("url", "verdict")
-    return judge_urls(pages, labelled)
+    """All pages judged by their URL, by the rules above and a model of the example URLs."""
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), example_urls(spark))
