@@ -131,11 +131,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     removed = repeated_lines(docs, min_words).groupBy("doc_id", "doc_key").agg(F.collect_set("at").alias("_removed"))
     removed = stage(removed, "removed-lines").select(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key"), "_removed")
     docs = docs.drop("n_lines", "n_removed")
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (_doc_key(F.col("text")) == F.col("_key")), "left")
+    # Repeated lines grow with the corpus, so the join is planned for large tables from the start.
+    joined = docs.join(removed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (_doc_key(F.col("text")) == F.col("_key")), "left")
     lines = F.split("text", "\n", -1)
-    # Marked lines become null, which joining leaves out.
-    marked = F.map_from_entries(F.transform("_removed", lambda at: F.struct(at, F.lit(True))))
-    del marked
     kept = F.filter(lines, lambda line, at: ~F.array_contains("_removed", at))
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
