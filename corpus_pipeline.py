@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm.decontamination import contamination
-from feedforge.llm.kneser_ney import judge
+from feedforge.llm.kneser_ney import fit, judge
 from feedforge.llm.line_dedup import drop_repeated_lines
 from feedforge.llm.ngram_join import similarity_classes
 from feedforge.llm.packing import pack
@@ -21,8 +21,7 @@ from feedforge.session import read_table, stage
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text the language model of trusted documents finds too strange."""
-    rejected = judge(docs, read_table(spark, sf_dir, "labels")).where("not kept").select("doc_id")
-    return _without(docs, rejected)
+    return judge(docs, fit(docs, read_table(spark, sf_dir, "labels"))).where("kept").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +52,8 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which is staged so that its real size decides on the join."""
-    return docs.join(stage(dropped.distinct(), "dropped-documents"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the ids in ``dropped``, whose number grows with the corpus."""
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 STAGES = [
