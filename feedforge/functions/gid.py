@@ -32,11 +32,6 @@ def gid_number(text: Column) -> Column:
     return digits.try_cast("bigint")
 
 
-def gid_is_valid(text: Column) -> Column:
-    """True when ``text`` is a well-formed global id whose number fits 64 bits."""
-    return gid_number(text).isNotNull()
-
-
 def last_segment(text: Column) -> Column:
     """Text after the last ``/`` (the whole text when there is none)."""
     return F.substring_index(text, "/", -1)

@@ -15,4 +15,6 @@ def json_keep_nulls(c: Column) -> Column:
 
 def money2(amount: Column) -> Column:
     """A money amount as text with exactly two decimals, rounded half up."""
-    return F.round(amount.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
+    # Rounding half up depends on the third decimal alone, so the rest of a plain number is cut off unrounded.
+    exact = F.regexp_replace(amount, r"^(\s*[-+]?\d*\.\d{3})\d+\s*$", "$1").try_cast("decimal(38,18)")
+    return F.round(exact, 2).cast("decimal(38,2)").cast("string")

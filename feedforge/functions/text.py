@@ -43,11 +43,15 @@ def bool_text(c: Column) -> Column:
 
 
 def plain_number(c: Column) -> Column:
-    """Render a double without exponent: 2 -> ``2.0``, 1e7 -> ``10000000.0``."""
+    """Render a double without exponent and without loss: 2 -> ``2.0``, 1e7 -> ``10000000.0``, 1e-13 -> ``0.0000000000001``."""
     s = c.cast("string")
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None)).when(s.contains("E"), via_decimal).otherwise(s)
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, power = F.regexp_extract(s, parts, 1), F.regexp_extract(s, parts, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(s, parts, 2), F.regexp_replace(F.regexp_extract(s, parts, 3), "0+$", ""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole, rest = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"), F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def is_blank(c: Column) -> Column:

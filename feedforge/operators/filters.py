@@ -66,20 +66,3 @@ def filter_products(cat, products: DataFrame, spec) -> DataFrame:
         members = cat.memberships.filter(F.col("collection_id") == F.lit(int(spec.collection_id)))
         out = out.join(members.select("shop_id", "product_id"), ["shop_id", "product_id"], "left_semi")
     return out
-
-
-def filter_namespace(metafields: DataFrame, namespace: str | None) -> DataFrame:
-    """Keep metafields of one namespace (exact match); null namespaces never pass."""
-    if namespace is None:
-        return metafields
-    return metafields.filter(F.col("namespace") == F.lit(namespace))
-
-
-def filter_currencies(prices: DataFrame, codes) -> DataFrame:
-    return prices if codes is None else prices.filter(F.col("currency").isin(*codes))
-
-
-def filter_locale(translations: DataFrame, locale: str | None) -> DataFrame:
-    if not locale:
-        return translations
-    return translations.filter(F.col("locale") == F.lit(locale))

@@ -1,4 +1,4 @@
-"""Delimited-text rendering and resumable per-shop feed files."""
+"""Delimited-text rendering and resumable feed files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge.session import stage
 from feedforge.spec import Dialect
 
 
@@ -31,68 +32,56 @@ def render_line(cells: list[Column], dialect: Dialect) -> Column:
     return F.concat_ws(dialect.delimiter, *[render_cell(c, dialect) for c in cells])
 
 
-def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect(),
-                   group_col: str = "product_number") -> DataFrame:
+def header_line(columns: list[str], dialect: Dialect = Dialect()) -> str:
+    """The names of a file's columns as its first line."""
+    quoted = lambda name: dialect.enclosure + name.replace(dialect.enclosure, dialect.escape + dialect.enclosure) + dialect.enclosure
+    return dialect.delimiter.join(quoted(c) if c else "" for c in columns)
+
+
+def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect()) -> DataFrame:
     """Per shop: line 1 is the header, then one line per feed row in ``order``.
 
-    Line numbers are computed without one task per shop over all rows: rows are
-    counted per (shop, group) first, a running sum over those counts gives each
-    group's offset, and rows are numbered only within their group.
+    Rows are dealt out in ranges of the file order, so a large shop spans several tasks. Each task
+    numbers its own rows; a small table of the rows in each range gives the number to start from.
     """
-    rows = feed.select("shop_id", *order, render_line([F.col(c) for c in columns], dialect).alias("text"))
-    per_group = rows.groupBy("shop_id", group_col).agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy("shop_id").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_group.select("shop_id", group_col, F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
-    inner = [c for c in order if c != group_col]
-    w_in = Window.partitionBy("shop_id", group_col).orderBy(*[F.col(c).asc_nulls_first() for c in inner])
-    numbered = rows.join(offsets, ["shop_id", group_col]).select(
-        "shop_id", (F.col("_off") + F.row_number().over(w_in) + 1).cast("bigint").alias("line_no"), "text")
-    header = rows.select("shop_id").distinct().select(
-        "shop_id", F.lit(1).cast("bigint").alias("line_no"),
-        F.lit(dialect.delimiter.join(
-            (dialect.enclosure + h.replace(dialect.enclosure, dialect.escape + dialect.enclosure)
-             + dialect.enclosure) if h else "" for h in columns)).alias("text"))
-    return header.unionByName(numbered)
-
-
-def finished_shops(spark, out_dir: str) -> list[int]:
-    """Shops whose feed folder ``shop_id=<n>`` already exists under ``out_dir``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("shop_id=") and name[8:].lstrip("-").isdigit():
-            done.append(int(name[8:]))
-    return done
-
-
-def write_lines(lines: DataFrame, out_dir: str, compressed: bool = False, resume: bool = True) -> list[int]:
-    """Write one text file per shop (``<out_dir>/shop_id=<n>/part-*``), lines in ``line_no`` order.
-
-    With ``resume`` shops already written by an earlier run are skipped, and
-    only the shops of this run are replaced (dynamic partition overwrite), so a
-    rerun after a stop neither loses nor rewrites finished shops. Returns the
-    shops written by this call.
+    text = render_line([F.col(c) for c in columns], dialect).alias("text")
+    ranged = feed.select("shop_id", *order, text).repartitionByRange("shop_id", *order).withColumn("_range", F.spark_partition_id())
+    ranged = stage(ranged, "feed-lines")
+    counts = ranged.groupBy("shop_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("shop_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shop_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("shop_id", "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    number = F.col("_before") + F.row_number().over(inside) + 1
+    lines = ranged.join(offsets, ["shop_id", "_range"]).select("shop_id", number.cast("bigint").alias("line_no"), "text")
+    header = counts.select("shop_id").distinct().select("shop_id", F.lit(1).cast("bigint").alias("line_no"),
+                                                        F.lit(header_line(columns, dialect)).alias("text"))
+    return header.unionByName(lines)
+
+
+def _marker(spark, out_dir: str, name: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir, name)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def write_lines(lines: DataFrame, out_dir: str, run_id: str, keys: tuple = ("shop_id",), compressed: bool = False,
+                groups: int = 16) -> int:
+    """Write one text file per key (``<out_dir>/shop_id=<n>/part-*``), lines in ``line_no`` order.
+
+    ``run_id`` names the delivery, for example the day of the export. Keys are written in ``groups`` by hash, and
+    each finished group leaves a marker for this ``run_id``. After a stop, the same call goes on with the
+    groups that are missing; a new ``run_id`` writes all files anew. Files of keys that have no lines any more
+    are left alone. Returns the number of groups written by this call.
     """
-    spark = lines.sparkSession
-    todo = lines
-    if resume:
-        done = finished_shops(spark, out_dir)
-        if done:
-            todo = lines.filter(~F.col("shop_id").isin(*done))
-    shops = [r["shop_id"] for r in todo.select("shop_id").distinct().collect()]
-    if not shops:
-        return []
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (todo.repartition("shop_id").sortWithinPartitions("shop_id", "line_no")
-         .select("shop_id", "text").write.mode("overwrite").partitionBy("shop_id")
+    spark, written = lines.sparkSession, 0
+    lines = lines.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    for group in range(groups):
+        marker, fs = _marker(spark, out_dir, f"_done/{run_id}/{group}-of-{groups}")
+        if fs.exists(marker):
+            continue
+        own = lines.where(F.col("_group") == group)
+        (own.repartition(*keys).sortWithinPartitions(*keys, "line_no").select(*keys, "text")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
          .option("compression", "gzip" if compressed else "none").text(out_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return shops
+        fs.create(marker, True).close()
+        written += 1
+    return written

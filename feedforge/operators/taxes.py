@@ -34,7 +34,7 @@ def tax_rates_json(countries: DataFrame, tax_rates: str) -> DataFrame:
     value = F.struct(F.col("name"), F.col("tax"), F.coalesce(
         F.col("provinces"), F.array().cast("array<struct<tax:double,name:string,tax_name:string>>"))
         .alias("provinces"))
-    one = usable.groupBy("shop_id", "_code", "_ord").agg(F.min_by(value, F.col("name")).alias("_val"))
+    one = usable.groupBy("shop_id", "_code", "_ord").agg(F.min_by(value, F.struct(F.col("name").isNull(), "name", "tax")).alias("_val"))
     per_shop = one.groupBy("shop_id").agg(
         F.array_sort(F.collect_list(F.struct("_ord", "_code", "_val"))).alias("_e"))
     obj = F.to_json(F.map_from_entries(F.transform("_e", lambda e: F.struct(e["_code"], e["_val"]))), KEEP_NULLS)

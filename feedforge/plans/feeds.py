@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from feedforge.functions.text import blank
 from feedforge.operators import modules as M
+from feedforge.operators.columns import price_cells
 from feedforge.operators.enrich import enrich, extra_field_values
-from feedforge.operators.feed import FEED_KEY, default_columns, products_spine
+from feedforge.operators.feed import DEFAULT_COLUMNS, FEED_KEY, default_columns, products_spine
 from feedforge.operators.filters import published_predicate
 from feedforge.operators.rollups import presentment_prices_json
+from feedforge.operators.sinks import header_line, numbered_lines, render_line, write_lines
+from feedforge.operators.sizing import broadcast_if_small
 from feedforge.sources.catalog import Catalog
-from feedforge.sources.exports import first_wins, valid
 from feedforge.spec import FeedSpec
 
 
@@ -39,9 +41,8 @@ def filtered_feed(spark: SparkSession, data_dir: str, vendor: str = "Kite Studio
 def collection_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default feed for the members of one collection per shop: the shop's first collection."""
     cat = Catalog(spark, data_dir)
-    colls = valid(cat.records("collection_export")).filter(F.col("kind_lc") == "collection")
-    first = colls.groupBy("shop_id").agg(
-        F.min_by("record_id", F.struct("file", "line_no")).alias("collection_id"))
+    first = broadcast_if_small(cat.collections.groupBy("shop_id").agg(
+        F.min_by("collection_id", F.struct("file", "line_no")).alias("collection_id")))
     members = cat.memberships.join(first, ["shop_id", "collection_id"], "inner") \
         .select("shop_id", "product_id", "collection_id").distinct()
     rows = default_columns(products_spine(cat, FeedSpec(), restrict=members))
@@ -80,24 +81,20 @@ def extra_fields_feed(spark: SparkSession, data_dir: str,
                       ) -> DataFrame:
     """Default feed plus caller-chosen extra fields, looked up on the variant record, then the product's."""
     cat = Catalog(spark, data_dir)
-    names: list[str] = []
-    for n in (*parent_fields, *variant_fields):
-        if n not in names:
-            names.append(n)
+    names = [n for n in dict.fromkeys((*parent_fields, *variant_fields)) if n not in FEED_KEY]
+    # A name that the feed already has keeps the feed's own cell.
+    added = [n for n in names if n not in DEFAULT_COLUMNS]
     rows = products_spine(cat, FeedSpec(extra_parent_fields=tuple(parent_fields),
                                         extra_variant_fields=tuple(variant_fields)))
-    rows = extra_field_values(cat, rows, names)
-    return default_columns(rows, names).select(*FEED_KEY, *names)
+    rows = extra_field_values(cat, rows, added)
+    return default_columns(rows, added).select(*FEED_KEY, *names)
 
 
 def enrich_feed(spark: SparkSession, data_dir: str, country: str = "CA") -> DataFrame:
     """Default feed plus a caller's variant-level table (here: the first contextual price per variant)."""
     cat = Catalog(spark, data_dir)
-    cp = valid(cat.records("contextual_price_export")).filter(
-        (F.col("kind_lc") == "productvariant") & (F.col("country") == F.lit(country)))
-    cp = first_wins(cp.select("shop_id", F.col("record_id").alias("variant_id"), "cp_amount", "file", "line_no"),
-                    ["shop_id", "variant_id"])
-    table = cp.select("shop_id", "variant_id", F.col("cp_amount").alias(f"{country.lower()}_price"))
+    prices = cat.records("contextual_price_export").of_kind("productvariant").filter(F.col("country") == country)
+    table = prices.select("shop_id", F.col("record_id").alias("variant_id"), F.col("cp_amount").alias(f"{country.lower()}_price"))
     rows = enrich(products_spine(cat, FeedSpec()), table, "variant", [f"{country.lower()}_price"])
     return default_columns(rows, [f"{country.lower()}_price"]).select(*FEED_KEY, f"{country.lower()}_price")
 
@@ -219,11 +216,8 @@ def tax_rates_feed(spark: SparkSession, data_dir: str, tax_rates: str = "us,ca")
 
 
 def _default_lines(cat: Catalog, spec: FeedSpec) -> DataFrame:
-    from feedforge.operators.feed import DEFAULT_COLUMNS
-    from feedforge.operators.sinks import numbered_lines
     rows = products_spine(cat, spec)
-    feed = rows.select("shop_id", "product_number", "variant_id",
-                       *[blank(F.col(c)).alias(c) for c in DEFAULT_COLUMNS])
+    feed = rows.select("shop_id", "product_number", "variant_id", *[blank(F.col(c)).alias(c) for c in DEFAULT_COLUMNS])
     return numbered_lines(feed, DEFAULT_COLUMNS, ["product_number", "variant_id"], spec.dialect)
 
 
@@ -232,10 +226,79 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _default_lines(Catalog(spark, data_dir), FeedSpec())
 
 
-def write_default_feed(spark: SparkSession, data_dir: str, out_dir: str, compressed: bool = False) -> list[int]:
-    """Write the default feed as one delimited file per shop under ``out_dir``; resumable.
+def write_feed(feed: DataFrame, out_dir: str, run_id: str, keys: tuple = ("shop_id",), spec: FeedSpec = FeedSpec()) -> int:
+    """Write any feed with ``id`` and ``item_group_id`` as one delimited file per key, header first.
 
-    Returns the shops written by this call (shops finished by an earlier run are skipped).
+    Rows come by product number, then variant number. See ``write_lines`` for ``run_id`` and resuming.
     """
-    from feedforge.operators.sinks import write_lines
-    return write_lines(_default_lines(Catalog(spark, data_dir), FeedSpec()), out_dir, compressed=compressed)
+    columns = [c for c in feed.columns if c not in keys]
+    numbers = {"_product": F.col("item_group_id").try_cast("bigint"), "_variant": F.col("id").try_cast("bigint")}
+    ranked = feed.withColumns(numbers)
+    if keys == ("shop_id",):
+        lines = numbered_lines(ranked, columns, list(numbers), spec.dialect)
+    else:
+        text = ranked.select(*keys, *numbers, render_line([F.col(c) for c in columns], spec.dialect).alias("text"))
+        place = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in numbers])
+        header = text.select(*keys).distinct().select(*keys, F.lit(1).alias("line_no"), F.lit(header_line(columns, spec.dialect)).alias("text"))
+        lines = header.unionByName(text.select(*keys, (F.row_number().over(place) + 1).alias("line_no"), "text"))
+    return write_lines(lines, out_dir, run_id, keys, spec.output_compressed)
+
+
+def country_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default feed for each country a shop sells to, with that country's prices and currency.
+
+    A variant appears in a country if its first contextual price record there has an amount.
+    """
+    cat = Catalog(spark, data_dir)
+    amount = lambda path: F.expr(f"get_json_object(pricing_json, '$.{path}')")
+    local = cat.records("contextual_price_export").of_kind("productvariant").select(
+        F.col("shop_id").alias("_shop"), "country", F.col("record_id").alias("_variant"), F.col("cp_amount").alias("_amount"),
+        amount("compareAtPrice.amount").alias("_compare"), blank(amount("price.currencyCode")).alias("currency"))
+    local = local.where(F.coalesce("_amount", F.lit("")) != "")
+    rows = products_spine(cat, FeedSpec()).drop("price", "sale_price")
+    rows = rows.join(local, (F.col("shop_id") == F.col("_shop")) & (F.col("variant_id") == F.col("_variant")))
+    price, sale = price_cells(F.col("_amount"), F.col("_compare"))
+    feed = default_columns(rows.withColumns({"price": price, "sale_price": sale}), ["country", "currency"])
+    return feed.select("shop_id", "country", *DEFAULT_COLUMNS, "currency")
+
+
+def field_list_feed(spark: SparkSession, data_dir: str,
+                    fields: tuple = ("brand", "parent_title", "sku", "price", "link", "sku", "noSuchField"),
+                    prepend: tuple = ("promotion_id",), append: tuple = ("custom_label",),
+                    relabel: tuple = (("parent_title", "title"), ("link", "product_url")),
+                    remove: tuple = ("presentment_prices",)) -> DataFrame:
+    """Feed with the caller's fields instead of the default columns, and a header changed for the receiving channel.
+
+    id and item_group_id come first and presentment_prices last. Then the header is changed: columns are
+    prepended, appended, relabelled and removed. Fields that the feed doesn't know are blank.
+    """
+    rows = default_columns(products_spine(Catalog(spark, data_dir), FeedSpec()))
+    names = [*prepend, *dict.fromkeys(("id", "item_group_id", *fields, "presentment_prices")), *append]
+    labels = dict(relabel)
+    return rows.select("shop_id", *[(F.col(n) if n in DEFAULT_COLUMNS else F.lit("")).alias(labels.get(n, n)) for n in names if n not in remove])
+
+
+def feed_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Rows that differ between two deliveries of one feed: added, changed or removed, with the later cells."""
+    json_columns = ("publications", "variant_names", "presentment_prices")
+    cells = [c for c in later.columns if c not in FEED_KEY]
+    side = lambda df, name: df.select(*FEED_KEY, F.struct(*cells).alias(name))
+    both = side(earlier, "_old").join(side(later, "_new"), FEED_KEY, "full_outer")
+
+    def differs(c: str):
+        old, new = F.col(f"_old.{c}"), F.col(f"_new.{c}")
+        if c not in json_columns:
+            return old != new
+        # JSON cells count once parsed, so the order of an object's members is no difference.
+        return (old != new) & ~F.coalesce(F.to_json(F.try_parse_json(old)) == F.to_json(F.try_parse_json(new)), F.lit(False))
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in cells]))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(F.size(changed) > 0, "changed")
+    return both.select(*FEED_KEY, change.alias("change"),
+                       F.when(change == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+                       *[blank(F.col(f"_new.{c}")).alias(c) for c in cells]).where("change is not null")
+
+
+def write_default_feed(spark: SparkSession, data_dir: str, out_dir: str, run_id: str, compressed: bool = False) -> int:
+    """Write the default feed as one delimited file per shop under ``out_dir``; see ``write_lines`` for resuming."""
+    return write_lines(_default_lines(Catalog(spark, data_dir), FeedSpec()), out_dir, run_id, compressed=compressed)

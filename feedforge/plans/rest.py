@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions.text import ascii_lower, blank, bool_text
+from feedforge.functions.text import ascii_lower, blank, bool_text, plain_number
 from feedforge.operators import columns as C
 from feedforge.operators.sizing import broadcast_if_small
 from feedforge.sources.catalog import Catalog
@@ -89,8 +89,8 @@ def legacy_v2_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "position": x["position"], "grams": x["grams"], "inventory_policy": x["inventory_policy"],
         "compare_at_price": x["compare_at_price"], "fulfillment_service": x["fulfillment_service"],
         "inventory_management": x["inventory_management"], "option1": x["option1"], "option2": x["option2"],
-        "option3": x["option3"], "requires_shipping": bool_text(x["requires_shipping"]),
-        "taxable": bool_text(x["taxable"]), "gtin": x["barcode"], "inventory_quantity": x["inventory_quantity"],
+        "option3": x["option3"], "requires_shipping": F.when(x.isNotNull(), bool_text(x["requires_shipping"])),
+        "taxable": F.when(x.isNotNull(), bool_text(x["taxable"])), "gtin": x["barcode"], "inventory_quantity": x["inventory_quantity"],
         "old_inventory_quantity": x["old_inventory_quantity"], "weight": x["weight"],
         "weight_unit": x["weight_unit"],
         "image_link": F.when(x.isNotNull(), image_by_variant(F.col("images"), x["id"])),
@@ -125,7 +125,7 @@ def legacy_v4_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = x["inventory_management"].isNotNull() & (ascii_lower(x["inventory_management"]) != "not_managed")
     avail = C.availability(F.lit(None).cast("boolean"), tracked, x["inventory_quantity"], x["inventory_policy"])
     weight = F.when(x["weight"].isNull(), F.lit("")).otherwise(
-        F.regexp_replace(x["weight"].cast("decimal(38,6)").cast("string"), r"\.?0+$", ""))
+        F.regexp_replace(plain_number(x["weight"].cast("double")), r"\.0$", ""))
     opts = F.coalesce(F.col("options"), F.array().cast("array<struct<name:string,position:int,values:array<string>>>"))
     has_v = x.isNotNull()
     cells = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedforge.functions.gid import last_segment
 from feedforge.sources import entities as E
 from feedforge.sources.catalog import Catalog
-from feedforge.sources.exports import EXPORT_RULES, export_records, first_wins, valid
+from feedforge.sources.exports import EXPORT_RULES, export_records
 from feedforge.sources.shops import shop_table as _shop_table
 
 ALL_EXPORTS = ("product_export", "inventory_export", "metafield_export", "collection_export",
@@ -111,12 +111,12 @@ def shop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shop_table(Catalog(spark, data_dir).table("shops"))
 
 
-def _all_records(spark: SparkSession, data_dir: str, exports=ALL_EXPORTS, staged: bool = True) -> DataFrame:
+def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
-    for name in exports:
-        r = export_records(spark, data_dir, name, staged=staged)
-        parts.append(r.select(F.lit(name).alias("export"), "shop_id", "file", "line_no", "kind", "kind_lc",
-                              "record_id", "parent_kind", "parent_id", "reason", "id_kind"))
+    for name in ALL_EXPORTS:
+        r = export_records(spark, data_dir, name).resolved
+        parts.append(r.select(F.lit(name).alias("export"), "shop_id", "file", "line_no", "kind", "record_id",
+                              "parent_kind", "parent_id", "reason"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -125,14 +125,14 @@ def _all_records(spark: SparkSession, data_dir: str, exports=ALL_EXPORTS, staged
 
 def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected export line with the first reason that applies."""
-    r = _all_records(spark, data_dir, staged=True)
+    r = _all_records(spark, data_dir)
     return r.filter(F.col("reason").isNotNull()).select("export", "shop_id", "file", "line_no", "reason")
 
 
 def record_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, number and resolved parent of every valid export line."""
-    r = _all_records(spark, data_dir, staged=True)
-    return valid(r).select("export", "shop_id", "file", "line_no", "kind", "record_id", "parent_kind",
+    r = _all_records(spark, data_dir).filter(F.col("reason").isNull())
+    return r.select("export", "shop_id", "file", "line_no", "kind", "record_id", "parent_kind",
                            "parent_id")
 
 
@@ -140,36 +140,30 @@ def export_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and export: lines, files, distinct products and variants, warnings, errors, duplicates."""
     parts = []
     for name in FEED_EXPORTS:
-        used = sorted(EXPORT_RULES[name].used_kinds)
-        r = export_records(spark, data_dir, name, staged=True)
-        ok = F.col("reason").isNull()
-        first = F.row_number().over(
-            Window.partitionBy("shop_id", "kind_lc", "record_id").orderBy("file", "line_no"))
-        r = r.withColumn("_dup", F.when(ok & F.col("record_id").isNotNull(), first > 1).otherwise(F.lit(False)))
-        parts.append(r.groupBy("shop_id").agg(
-            F.lit(name).alias("export"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("file").alias("files"),
-            F.count_distinct(F.when(ok & (F.col("kind_lc") == "product"), F.col("record_id"))).alias("products"),
-            F.count_distinct(F.when(ok & (F.col("kind_lc") == "productvariant"), F.col("record_id")))
-            .alias("variants"),
+        r = export_records(spark, data_dir, name).resolved
+        ok, used = F.col("reason").isNull(), sorted(EXPORT_RULES[name].used_kinds)
+        lines = r.groupBy("shop_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_distinct("file").alias("files"),
             F.count_if(ok & ~F.coalesce(F.col("kind_lc").isin(*used), F.lit(False))).alias("warnings"),
-            F.count_if(~ok).alias("errors"),
-            F.count_if(F.col("_dup")).alias("duplicates")))
+            F.count_if(~ok).alias("errors"))
+        # Lines without an id can't repeat one, so the many price and publication lines stay out of this.
+        ids = r.filter(ok & F.col("record_id").isNotNull()).groupBy("shop_id", "kind_lc", "record_id").agg(F.count(F.lit(1)).alias("n"))
+        ids = ids.groupBy("shop_id").agg(
+            F.count_if(F.col("kind_lc") == "product").alias("products"),
+            F.count_if(F.col("kind_lc") == "productvariant").alias("variants"), F.sum(F.col("n") - 1).alias("duplicates"))
+        parts.append(lines.join(ids, "shop_id", "left").withColumn("export", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("shop_id", "export", *[F.col(c).cast("bigint").alias(c) for c in
+    return out.select("shop_id", "export", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                              ("lines", "files", "products", "variants", "warnings", "errors",
                                               "duplicates")])
 
 
 def variant_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product taxonomy node per variant as JSON (the text ``null`` when absent)."""
-    r = valid(export_records(spark, data_dir, "category_export", staged=True))
-    v = r.filter(F.col("kind_lc") == "productvariant").select(
-        "shop_id", F.col("record_id").alias("variant_id"), "taxonomy_node", "file", "line_no")
-    v = first_wins(v, ["shop_id", "variant_id"])
+    v = export_records(spark, data_dir, "category_export").of_kind("productvariant").select(
+        "shop_id", F.col("record_id").alias("variant_id"), "taxonomy_node")
     node = F.col("taxonomy_node")
     return v.select("shop_id", "variant_id",
                     F.when(node.isNull(), F.lit("null"))

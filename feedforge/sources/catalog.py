@@ -1,4 +1,4 @@
-"""A per-job view of one landed data folder: validated records and entity tables, built once."""
+"""A per-job view of one landed data folder: validated records and entity tables."""
 
 from __future__ import annotations
 
@@ -8,28 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.session import read_table
 from feedforge.sources import entities as E
-from feedforge.sources.exports import export_records
+from feedforge.sources.exports import ExportRecords, export_records
 
 
 class Catalog:
     """Lazily built records and entity tables of the exports in ``data_dir``.
 
-    Records of an export are parsed once per job (the parsed lines are staged
-    in the checkpoint folder) and reused by every entity table taken from them.
+    Every entity table reads the raw lines with just the fields that a job selects. What they share,
+    the validation of an export, is computed once per job.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, staged: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.staged = staged
-        self._records: dict[str, DataFrame] = {}
+        self._records: dict[str, ExportRecords] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def records(self, export: str) -> DataFrame:
+    def records(self, export: str) -> ExportRecords:
         if export not in self._records:
-            self._records[export] = export_records(self.spark, self.data_dir, export, staged=self.staged)
+            self._records[export] = export_records(self.spark, self.data_dir, export)
         return self._records[export]
 
     @cached_property

@@ -1,9 +1,9 @@
 """Normalised entity tables built from validated export records.
 
 Each function takes the records of one export (see
-:func:`feedforge.sources.exports.export_records`) and returns one entity
-table keyed by ``shop_id`` plus the entity number. A repeated id keeps its
-earliest record; list positions follow record order (file, then line).
+:class:`feedforge.sources.exports.ExportRecords`) and returns one entity
+table keyed by ``shop_id`` plus the entity number. List positions follow
+record order (file, then line).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedforge.functions.gid import gid_number
 from feedforge.functions.text import ascii_lower
-from feedforge.sources.exports import first_wins, valid
+from feedforge.sources.exports import ExportRecords
 
 
 def _rank(partition: list[str]) -> F.Column:
@@ -22,23 +22,19 @@ def _rank(partition: list[str]) -> F.Column:
     return F.row_number().over(w).cast("int")
 
 
-def _of_kind(records: DataFrame, kind_lc: str) -> DataFrame:
-    return valid(records).filter(F.col("kind_lc") == kind_lc)
-
-
-def products(records: DataFrame) -> DataFrame:
+def products(records: ExportRecords) -> DataFrame:
     """One row per shop and product number from valid Product lines."""
-    p = _of_kind(records, "product").select(
+    p = records.of_kind("product").select(
         "shop_id", F.col("record_id").alias("product_id"), "title", "description", "description_html",
         "body_html", "vendor", "product_type", "handle", "status",
         F.coalesce("tags", F.array().cast("array<string>")).alias("tags"), "options",
         "published_at", "created_at", "updated_at", "file", "line_no")
-    return first_wins(p, ["shop_id", "product_id"])
+    return p
 
 
-def variants(records: DataFrame) -> DataFrame:
+def variants(records: ExportRecords) -> DataFrame:
     """One row per shop and variant number from valid ProductVariant lines of the product export."""
-    v = _of_kind(records, "productvariant").select(
+    v = records.of_kind("productvariant").select(
         "shop_id", F.col("record_id").alias("variant_id"), F.col("parent_id").alias("product_id"),
         "title", "sku", "barcode", F.col("price_text").alias("price"),
         F.col("compare_text").alias("compare_at_price"), "available_for_sale", "taxable",
@@ -48,7 +44,7 @@ def variants(records: DataFrame) -> DataFrame:
         gid_number(F.col("var_image_gid")).alias("image_id"), F.col("var_image_url").alias("image_url"),
         "selected_options", "created_at", F.col("item_json").isNotNull().alias("has_item"),
         "display_name", "position", "file", "line_no")
-    return first_wins(v, ["shop_id", "variant_id"])
+    return v
 
 
 VARIANT_TABLE_COLUMNS = [
@@ -58,46 +54,45 @@ VARIANT_TABLE_COLUMNS = [
     "selected_options", "created_at"]
 
 
-def media(records: DataFrame) -> DataFrame:
+def media(records: ExportRecords) -> DataFrame:
     """Kept product images: MediaImage lines with a non-empty URL, ranked per product."""
-    m = (_of_kind(records, "mediaimage")
+    m = (records.of_kind("mediaimage")
          .filter(F.col("img_url").isNotNull() & (F.col("img_url") != ""))
          .select("shop_id", F.col("record_id").alias("image_id"), F.col("parent_id").alias("product_id"),
                  F.col("img_url").alias("url"), F.col("img_alt").alias("alt_text"),
                  F.col("img_width").alias("width"), F.col("img_height").alias("height"), "file", "line_no"))
-    m = first_wins(m, ["shop_id", "image_id"])
     return m.withColumn("position", _rank(["shop_id", "product_id"]))
 
 
-def publications(records: DataFrame) -> DataFrame:
+def publications(records: ExportRecords) -> DataFrame:
     """Sales channels per product from id-less publication lines (repeats kept)."""
-    p = (valid(records).filter(F.col("kind") == "Publication")
+    p = (records.of_kind("publication")
          .select("shop_id", F.col("parent_id").alias("product_id"), F.col("pub_gid").alias("publication_gid"),
                  F.col("pub_name").alias("name"), F.col("pub_catalog_title").alias("catalog_title"),
                  "file", "line_no"))
     return p.withColumn("position", _rank(["shop_id", "product_id"]))
 
 
-def presentment_prices(records: DataFrame) -> DataFrame:
+def presentment_prices(records: ExportRecords) -> DataFrame:
     """Prices in other currencies per variant from id-less price lines."""
-    p = (valid(records).filter(F.col("kind") == "Price")
+    p = (records.of_kind("price")
          .select("shop_id", F.col("parent_id").alias("variant_id"), F.col("price_amount").alias("amount"),
                  F.col("price_currency").alias("currency"), F.col("cmp_amount").alias("compare_amount"),
                  F.col("cmp_currency").alias("compare_currency"), "file", "line_no"))
     return p.withColumn("position", _rank(["shop_id", "variant_id"]))
 
 
-def inventory_items(records: DataFrame) -> DataFrame:
+def inventory_items(records: ExportRecords) -> DataFrame:
     """One inventory item per variant from the inventory export."""
-    i = _of_kind(records, "productvariant").select(
+    i = records.of_kind("productvariant").select(
         "shop_id", F.col("record_id").alias("variant_id"), gid_number(F.col("product_gid")).alias("product_id"),
         gid_number(F.col("item_gid")).alias("inventory_item_id"), F.col("item_sku").alias("sku"),
         F.col("item_cost").alias("cost"), F.col("item_currency").alias("currency"),
         F.col("item_tracked").alias("tracked"), "file", "line_no")
-    return first_wins(i, ["shop_id", "variant_id"])
+    return i
 
 
-def inventory_levels(records: DataFrame, items: DataFrame | None = None) -> DataFrame:
+def inventory_levels(records: ExportRecords, items: DataFrame | None = None) -> DataFrame:
     """Stock levels per variant and location.
 
     A level names a variant or an inventory item as parent; an item is mapped
@@ -105,7 +100,7 @@ def inventory_levels(records: DataFrame, items: DataFrame | None = None) -> Data
     """
     if items is None:
         items = inventory_items(records)
-    lv = _of_kind(records, "inventorylevel")
+    lv = records.of_kind("inventorylevel")
     lv = lv.select(
         "shop_id", F.col("record_id").alias("level_id"), "parent_kind_lc", "parent_id",
         F.coalesce(gid_number(F.col("location_gid")), F.lit(0).cast("bigint")).alias("location_id"),
@@ -114,7 +109,6 @@ def inventory_levels(records: DataFrame, items: DataFrame | None = None) -> Data
                F.coalesce(F.filter("quantities", lambda q: ascii_lower(q["name"]) == "available")
                           .getItem(0)["quantity"], F.lit(0).cast("bigint"))).alias("available"),
         "service", "file", "line_no")
-    lv = first_wins(lv, ["shop_id", "level_id"])
     by_variant = items.select("shop_id", F.col("variant_id").alias("parent_id"),
                               F.col("inventory_item_id").alias("_item"))
     item_owner = (items.filter(F.col("inventory_item_id").isNotNull())
@@ -134,23 +128,21 @@ def inventory_levels(records: DataFrame, items: DataFrame | None = None) -> Data
     return out.withColumn("position", _rank(["shop_id", "variant_id"]))
 
 
-def metafields(records: DataFrame) -> DataFrame:
+def metafields(records: ExportRecords) -> DataFrame:
     """Long metafield table owned by products or variants (metafield export)."""
-    m = _of_kind(records, "metafield").select(
+    m = records.of_kind("metafield").select(
         "shop_id", F.col("record_id").alias("metafield_id"),
         F.when(F.col("parent_kind_lc") == "product", F.lit("product")).otherwise(F.lit("variant")).alias("owner_kind"),
         F.col("parent_id").alias("owner_id"), F.col("mf_namespace").alias("namespace"),
         F.col("mf_key").alias("key"), F.col("mf_value").alias("value"),
         F.col("mf_description").alias("description"), "file", "line_no")
-    m = first_wins(m, ["shop_id", "metafield_id"])
     return m.withColumn("position", _rank(["shop_id", "owner_kind", "owner_id"]))
 
 
-def metafield_owners(records: DataFrame) -> DataFrame:
+def metafield_owners(records: ExportRecords) -> DataFrame:
     """Product and variant spine of the metafield export (owners without metafields included)."""
-    o = (valid(records).filter(F.col("kind_lc").isin("product", "productvariant"))
+    o = (records.of_kind("product", "productvariant")
          .select("shop_id", "kind_lc", "record_id", "parent_id", "file", "line_no"))
-    o = first_wins(o, ["shop_id", "kind_lc", "record_id"])
     return o.select(
         "shop_id",
         F.when(F.col("kind_lc") == "product", F.col("record_id")).otherwise(F.col("parent_id")).alias("product_id"),
@@ -158,47 +150,45 @@ def metafield_owners(records: DataFrame) -> DataFrame:
         "file", "line_no")
 
 
-def collections(records: DataFrame) -> DataFrame:
+def collections(records: ExportRecords) -> DataFrame:
     """Collections with their kind (custom or smart)."""
-    c = _of_kind(records, "collection").select(
+    c = records.of_kind("collection").select(
         "shop_id", F.col("record_id").alias("collection_id"), "handle", "title",
         F.col("rule_set_json").isNotNull().alias("is_smart"), "file", "line_no")
-    return first_wins(c, ["shop_id", "collection_id"])
+    return c
 
 
-def collection_metafields(records: DataFrame) -> DataFrame:
+def collection_metafields(records: ExportRecords) -> DataFrame:
     """Metafields owned by collections, ranked per collection in record order."""
-    m = _of_kind(records, "metafield").select(
+    m = records.of_kind("metafield").select(
         "shop_id", F.col("record_id").alias("metafield_id"), F.col("parent_id").alias("collection_id"),
         F.col("mf_namespace").alias("namespace"), F.col("mf_key").alias("key"), F.col("mf_value").alias("value"),
         F.col("mf_description").alias("description"), "file", "line_no")
     return m.withColumn("position", _rank(["shop_id", "collection_id"]))
 
 
-def memberships(records: DataFrame) -> DataFrame:
+def memberships(records: ExportRecords) -> DataFrame:
     """Distinct collection-product pairs with the first membership line's order."""
-    m = (_of_kind(records, "product")
+    m = (records.of_kind("product")
          .groupBy("shop_id", F.col("record_id").alias("product_id"), F.col("parent_id").alias("collection_id"))
          .agg(F.min(F.struct("file", "line_no")).alias("_first")))
     return m.select("shop_id", "product_id", "collection_id", F.col("_first.file").alias("file"),
                     F.col("_first.line_no").alias("line_no"))
 
 
-def translations(records: DataFrame) -> DataFrame:
+def translations(records: ExportRecords) -> DataFrame:
     """One row per translation entry of each product (first record per product wins)."""
-    t = _of_kind(records, "product").select("shop_id", F.col("record_id").alias("product_id"),
+    t = records.of_kind("product").select("shop_id", F.col("record_id").alias("product_id"),
                                             "translations", "file", "line_no")
-    t = first_wins(t, ["shop_id", "product_id"])
     e = t.select("shop_id", "product_id", "file", "line_no", F.posexplode("translations").alias("_p", "_e"))
     return e.select("shop_id", "product_id", (F.col("_p") + 1).cast("int").alias("position"),
                     F.col("_e.locale").alias("locale"), F.col("_e.key").alias("key"),
                     F.col("_e.value").alias("value"), "file", "line_no")
 
 
-def translated_products(records: DataFrame) -> DataFrame:
+def translated_products(records: ExportRecords) -> DataFrame:
     """First-wins translation-export products with their entry count."""
-    t = _of_kind(records, "product").select("shop_id", F.col("record_id").alias("product_id"),
+    t = records.of_kind("product").select("shop_id", F.col("record_id").alias("product_id"),
                                             "translations", "file", "line_no")
-    t = first_wins(t, ["shop_id", "product_id"])
     return t.select("shop_id", "product_id", F.coalesce(F.size("translations"), F.lit(0)).alias("entries"),
                     "file", "line_no")

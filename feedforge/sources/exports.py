@@ -1,29 +1,30 @@
 """Scan, route and validate landed JSONL export lines.
 
-Every export table holds one raw JSON line per row with its shop, file and
-line number. This module turns such a table into *records*: one row per line
-with the record's kind and number, its resolved parent, the reason it was
-rejected (null for a valid line) and the typed payload fields of every line
-type the export carries.
-
-Rules implemented here:
-
-* A line is rejected with the first reason that applies: ``too_long``,
-  ``malformed``, ``bad_id``, ``missing_id``, ``bad_type``, ``orphan``.
-* A child's parent is named by ``__parentId``; without it, the parent is the
-  nearest earlier line of the same file of the kind the child attaches to.
-* A child is an orphan when its parent is absent from the shop's export or is
-  itself rejected (transitively), or when it has no possible parent.
-
-The nearest-earlier lookup is a window over each file in line order. To keep
-one very large file from becoming one task, lines are cut into fixed-size
-blocks: a window runs inside each block, and a small per-block table carries
-the last candidate of all earlier blocks forward.
+Every export table holds one raw JSON line per row with its shop, file and line number. Three steps
+turn such a table into valid records:
+
+1. *Facts*: what a line shows by itself, its kind and number, the parent it names and most reasons to
+   reject it. These rows are narrow; payload stays behind.
+2. *Exceptions*: the few lines whose fate other lines decide: children that take their parent from
+   their position, orphans, and later copies of an id.
+3. *Records*: another scan of the raw lines that reads only the fields a job selects, corrected by the
+   exceptions. Payload is never staged, nor shuffled for validation.
+
+Rules:
+
+* A line is rejected with the first reason that applies: ``too_long``, ``malformed``, ``bad_id``,
+  ``missing_id``, ``bad_type``, ``orphan``.
+* A child's parent is named by ``__parentId``; without it, the parent is the nearest earlier line of the
+  same file of the kind the child attaches to.
+* A child is an orphan when its parent is absent from the shop's export or is itself rejected
+  (transitively), or when it has no possible parent.
+* Of an id that repeats within a shop's export, the first record counts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,6 +97,7 @@ PRODUCT_PAYLOAD = {
     "img_width": ("$.preview.image.width", "int"),
     "img_height": ("$.preview.image.height", "int"),
     # Publication lines
+    "pub_gid": ("$.publication.id", "string"),
     "pub_name": ("$.publication.name", "string"),
     "pub_catalog_title": ("$.publication.catalog.title", "string"),
     # ProductVariant lines
@@ -177,46 +179,86 @@ _MIDDLE_KINDS = {"product_export": ("productvariant",), "metafield_export": ("pr
 
 REASONS = ("too_long", "malformed", "bad_id", "missing_id", "bad_type", "orphan")
 
+_TEXT_OR_NULL = ("STRING", "VOID")
 
-def _vget(v_sql: str, path: str, typ: str) -> Column:
-    return F.expr(f"try_variant_get({v_sql}, '{path}', '{typ}')")
+# Always true. Filters aren't moved below columns that depend on a row's number; otherwise each filter
+# would carry its own copies of the expression and parse the line again for every one of them.
+_ONCE = "monotonically_increasing_id() >= 0"
 
 
-def _vtype(v_sql: str, path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({v_sql}, '{path}', 'variant'))")
+def _get(path: str, typ: str) -> Column:
+    return F.expr(f"try_variant_get(_v, '$[0]{path[1:]}', '{typ}')")
 
 
-def route_lines(lines: DataFrame, rule: ExportRule) -> DataFrame:
-    """Parse each line once and derive routing facts and typed payload columns.
+def _type(path: str) -> Column:
+    return F.expr(f"schema_of_variant(variant_get(_v, '$[0]{path[1:]}', 'variant'))")
 
-    The output has no parent resolution yet; see :func:`validate_export`.
+
+def _odd_type(path: str) -> Column:
+    """True when the field is present and neither text nor null."""
+    return F.coalesce(~_type(path).isin(*_TEXT_OR_NULL), F.lit(False))
+
+
+def _parsed(lines: DataFrame, rule: ExportRule) -> DataFrame:
+    """The lines' keys, length and JSON (``_v``), null unless the whole line is one object.
+
+    A JSON parser stops at the end of the first value, so the line is parsed as the only element of an
+    array: text behind the object then breaks the array or adds an element.
     """
-    keep = ["shop_id", *rule.extra_cols, "file", "line_no"]
-    parsed = lines.select(*keep, F.octet_length("line").alias("nbytes"),
-                          F.col("line").rlike(r"^\s*\{").alias("_brace"),
-                          F.expr("try_parse_json(line)").alias("_v"))
-    v = "_v"
-    id_type, pid_type = _vtype(v, "$.id"), _vtype(v, "$.__parentId")
-    id_text = F.when(id_type == "STRING", _vget(v, "$.id", "string"))
-    pid_text = F.when(pid_type == "STRING", _vget(v, "$.__parentId", "string"))
-    cols = [
-        *[F.col(c) for c in keep], F.col("nbytes"),
-        (F.col("_v").isNotNull() & F.col("_brace")).alias("is_object"),
-        id_type.alias("id_type"), pid_type.alias("pid_type"),
-        id_text.alias("id_text"), pid_text.alias("pid_text"),
-        _vtype(v, "$.price").alias("price_type"),
-        _vtype(v, "$.compareAtPrice").alias("compare_type"),
-    ]
+    v = F.when(F.expr(_ONCE), F.expr("try_parse_json(concat('[', line, ']'))"))
+    parsed = lines.select("shop_id", *rule.extra_cols, "file", "line_no", F.octet_length("line").alias("_bytes"),
+                          F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$").alias("_braces"), v.alias("_v"))
+    single = F.col("_braces") & F.expr("variant_get(_v, '$[1]', 'variant')").isNull()
+    return parsed.withColumn("_v", F.when(F.expr(_ONCE) & single, F.col("_v")))
+
+
+def _own_facts(rule: ExportRule) -> dict[str, Column]:
+    """Columns that a parsed line gives by itself; ``kind`` is null where the line's position decides on it."""
+    id_text = F.when(~_odd_type("$.id"), _get("$.id", "string"))
+    parent_text = F.when(~_odd_type("$.__parentId"), _get("$.__parentId", "string"))
+    facts = {
+        "id_text": id_text, "parent_text": parent_text,
+        "has_id": F.coalesce(_type("$.id") != "VOID", F.lit(False)),
+        "odd_type": _odd_type("$.id") | _odd_type("$.__parentId"),
+        "odd_price": _odd_type("$.price") | _odd_type("$.compareAtPrice"),
+    }
     if rule.idless_children:
-        cols.append(_vget(v, "$.publication.id", "string").alias("pub_gid"))
-    for name, (path, typ) in rule.payload.items():
-        cols.append(_vget(v, path, typ).alias(name))
-    routed = parsed.select(*cols)
-    return (routed
-            .withColumn("id_kind", gid_kind(F.col("id_text")))
-            .withColumn("record_id", gid_number(F.col("id_text")))
-            .withColumn("decl_parent_kind", gid_kind(F.col("pid_text")))
-            .withColumn("decl_parent_id", gid_number(F.col("pid_text"))))
+        facts["is_publication"] = _get("$.publication.id", "string").isNotNull()
+    return facts
+
+
+def _judged(own: DataFrame, rule: ExportRule, others: list[str]) -> DataFrame:
+    """Kind, number, named parent and own reason of each line, from the columns of ``_own_facts``."""
+    declared = F.col("parent_text").isNotNull()
+    df = own.withColumns({"id_kind": gid_kind(F.col("id_text")), "record_id": gid_number(F.col("id_text")),
+                          "parent_kind": gid_kind(F.col("parent_text")), "parent_id": gid_number(F.col("parent_text"))})
+    kind = F.when(F.col("has_id"), F.col("id_kind"))
+    idless_ok = F.lit(False)
+    if rule.idless_children:
+        of_variant = ascii_lower(F.col("parent_kind")) == "productvariant"
+        idless = (F.when(F.col("is_publication"), F.lit("Publication"))
+                  .when(declared, F.when(F.coalesce(of_variant, F.lit(False)), F.lit("Price")).otherwise(F.lit("Unknown"))))
+        kind = F.when(F.col("has_id"), F.col("id_kind")).otherwise(idless)
+        idless_ok = F.coalesce(kind != "Unknown", F.lit(True))
+    df = df.withColumn("kind", kind).withColumn("kind_lc", ascii_lower(F.col("kind")))
+    bad_id = ((F.col("id_text").isNotNull() & F.col("record_id").isNull()) | (declared & F.col("parent_id").isNull()))
+    bad_type = F.col("odd_type") | (F.coalesce(F.col("kind_lc") == "productvariant", F.lit(False)) & F.col("odd_price"))
+    reason = (F.when(F.col("_bytes") > rule.limit, F.lit("too_long")).when(F.col("_v_ok").isNull(), F.lit("malformed"))
+              .when(bad_id, F.lit("bad_id")).when(~F.col("has_id") & ~idless_ok, F.lit("missing_id"))
+              .when(bad_type, F.lit("bad_type")))
+    by_position = reason.isNull() & ~declared & (_parent_rule(rule, F.col("kind_lc")).isNotNull() | F.col("kind").isNull())
+    return df.select("shop_id", *rule.extra_cols, "file", "line_no", "kind", "kind_lc", "record_id", "parent_kind",
+                     ascii_lower(F.col("parent_kind")).alias("parent_kind_lc"), "parent_id", reason.alias("reason"),
+                     F.coalesce(by_position, F.lit(False)).alias("by_position"), "id_kind", *others)
+
+
+def line_facts(lines: DataFrame, rule: ExportRule, fields: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """What each line shows by itself, plus payload ``fields`` (column -> (JSON path, type))."""
+    fields = fields or {}
+    own = _parsed(lines, rule).select(
+        "shop_id", *rule.extra_cols, "file", "line_no", "_bytes", F.when(F.expr(_ONCE) & F.col("_v").isNotNull(), F.lit(True)).alias("_v_ok"),
+        *[c.alias(name) for name, c in _own_facts(rule).items()], *[_get(path, typ).alias(name) for name, (path, typ) in fields.items()])
+    return _judged(own, rule, list(fields))
 
 
 def nearest_earlier(df: DataFrame, part_cols: list[str], order_col: str,
@@ -229,202 +271,124 @@ def nearest_earlier(df: DataFrame, part_cols: list[str], order_col: str,
     of ``block_lines`` rows: an in-block running window plus a carry table of
     each block's last candidate, so no single file becomes a single task.
     """
-    longest = df.agg(F.max(order_col)).first()[0] or 0
-    if longest <= block_lines:
-        # Every partition fits in one block: a single running window suffices.
-        w = Window.partitionBy(*part_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        out = df
-        for name, c in candidates.items():
-            out = out.withColumn(f"near_{name}", F.last(c, ignorenulls=True).over(w))
-        return out
-    blk = F.floor((F.col(order_col) - F.lit(1)) / F.lit(block_lines)).alias("_blk")
-    base = df.withColumn("_blk", blk)
-    for name, c in candidates.items():
-        base = base.withColumn(f"_cand_{name}", c)
+    base = df.withColumn("_blk", F.floor((F.col(order_col) - 1) / block_lines))
+    base = base.withColumns({f"_cand_{name}": c for name, c in candidates.items()})
     # Last candidate per block, then the last one among all earlier blocks.
-    summary = base.groupBy(*part_cols, "_blk").agg(
-        *[F.max(f"_cand_{n}").alias(f"_last_{n}") for n in candidates])
-    w_blk = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part_cols, "_blk",
-                           *[F.last(f"_last_{n}", ignorenulls=True).over(w_blk).alias(f"_carry_{n}")
-                             for n in candidates])
-    w_in = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inner = base
-    for n in candidates:
-        inner = inner.withColumn(f"_in_{n}", F.last(f"_cand_{n}", ignorenulls=True).over(w_in))
-    out = inner.join(carry, on=[*part_cols, "_blk"], how="left")
-    for n in candidates:
-        out = out.withColumn(f"near_{n}", F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")))
-    drop = ["_blk"] + [f"_{p}_{n}" for n in candidates for p in ("cand", "in", "carry")]
-    return out.drop(*drop)
-
-
-def _rule_for_kind(rule: ExportRule, kind_lc: Column) -> Column:
-    expr = None
+    summary = base.groupBy(*part_cols, "_blk").agg(*[F.max(f"_cand_{n}").alias(f"_last_{n}") for n in candidates])
+    earlier = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part_cols, "_blk", *[F.last(f"_last_{n}", ignorenulls=True).over(earlier).alias(f"_carry_{n}")
+                                                 for n in candidates])
+    inside = Window.partitionBy(*part_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    base = base.withColumns({f"_in_{n}": F.last(f"_cand_{n}", ignorenulls=True).over(inside) for n in candidates})
+    out = base.join(carry, on=[*part_cols, "_blk"], how="left")
+    out = out.withColumns({f"near_{n}": F.coalesce(f"_in_{n}", f"_carry_{n}") for n in candidates})
+    return out.drop("_blk", *[f"_{p}_{n}" for n in candidates for p in ("cand", "in", "carry")])
+
+
+def _parent_rule(rule: ExportRule, kind_lc: Column) -> Column:
+    """Where lines of a kind find their parent by position; null for kinds without a parent."""
+    found = F.lit(rule.default_rule).cast("string")
     for kind, r in rule.child_rules.items():
-        expr = (F.when(kind_lc == kind, F.lit(r)) if expr is None else expr.when(kind_lc == kind, F.lit(r)))
-    top = kind_lc.isin(*rule.top_kinds)
-    fallback = F.lit(rule.default_rule) if rule.default_rule else F.lit(None).cast("string")
-    if expr is None:
-        return F.when(top, F.lit(None).cast("string")).otherwise(fallback)
-    return F.when(top, F.lit(None).cast("string")).otherwise(expr.otherwise(fallback))
-
-
-def validate_export(routed: DataFrame, rule: ExportRule, block_lines: int = DEFAULT_BLOCK_LINES,
-                    staged: bool = True) -> DataFrame:
-    """Resolve parents and rejection reasons of routed lines.
-
-    Output columns added: ``kind`` (as spelled in the export; ``Publication``,
-    ``Price`` or ``Unknown`` for id-less product-export lines), ``kind_lc``,
-    ``parent_kind``, ``parent_kind_lc``, ``parent_id``, ``needs_parent`` and
-    ``reason`` (null for a valid line).
-    """
-    has_id = F.col("id_type").isNotNull() & (F.col("id_type") != "VOID")
-    kind_lc0 = ascii_lower(F.col("id_kind"))
-    df = routed.withColumn("_kind_lc0", kind_lc0)
-
-    needed = set()
-    for r in list(rule.child_rules.values()) + ([rule.default_rule] if rule.default_rule else []):
-        needed.add({"v": "pv"}.get(r, r))
-    cand_defs = {
-        "p": F.when(F.col("_kind_lc0") == "product", F.struct(F.col("line_no").alias("o"),
-                                                              F.col("id_kind").alias("k"),
-                                                              F.col("record_id").alias("i"))),
-        "pv": F.when(F.col("_kind_lc0").isin("product", "productvariant"),
-                     F.struct(F.col("line_no").alias("o"), F.col("id_kind").alias("k"),
-                              F.col("record_id").alias("i"))),
-        "c": F.when(F.col("_kind_lc0") == "collection", F.struct(F.col("line_no").alias("o"),
-                                                                 F.col("id_kind").alias("k"),
-                                                                 F.col("record_id").alias("i"))),
-    }
-    candidates = {n: c for n, c in cand_defs.items() if n in needed}
-    part = ["shop_id", *rule.extra_cols, "file"]
-    if candidates:
-        df = nearest_earlier(df, part, "line_no", candidates, block_lines)
-
-    # Kind of each line; id-less product-export lines are publications or prices.
-    decl_kind_lc = ascii_lower(F.col("decl_parent_kind"))
-    if rule.idless_children:
-        near_pv_kind = ascii_lower(F.col("near_pv.k"))
-        parent_is_variant = F.when(F.col("pid_text").isNotNull(), decl_kind_lc == "productvariant") \
-            .otherwise(near_pv_kind == "productvariant")
-        idless_kind = (F.when(F.col("pub_gid").isNotNull(), F.lit("Publication"))
-                       .when(F.coalesce(parent_is_variant, F.lit(False)), F.lit("Price"))
-                       .otherwise(F.lit("Unknown")))
-        kind = F.when(has_id, F.col("id_kind")).otherwise(idless_kind)
-    else:
-        kind = F.when(has_id, F.col("id_kind"))
-    df = df.withColumn("kind", kind).withColumn("kind_lc", ascii_lower(F.col("kind")))
-
-    prule = _rule_for_kind(rule, F.col("kind_lc"))
-    declared = F.col("pid_text").isNotNull()
-    near = {n: F.col(f"near_{n}") for n in candidates}
-
-    def pick(which: str) -> Column:
-        # Returns a (kind, id) struct for the positional parent under a rule.
-        empty = F.lit(None).cast("struct<k:string,i:bigint>")
-        if which == "v":
-            c = near.get("pv")
-            if c is None:
-                return empty
-            return F.when(ascii_lower(c.getField("k")) == "productvariant",
-                          F.struct(c.getField("k").alias("k"), c.getField("i").alias("i"))).otherwise(empty)
-        c = near.get(which)
-        if c is None:
-            return empty
-        return F.struct(c.getField("k").alias("k"), c.getField("i").alias("i"))
-
-    positional = F.lit(None).cast("struct<k:string,i:bigint>")
-    for r in ("p", "pv", "v", "c"):
-        positional = F.when(prule == r, pick(r)).otherwise(positional)
-    df = (df.withColumn("needs_parent", declared | prule.isNotNull())
-          .withColumn("_pos_parent", positional)
-          .withColumn("parent_kind", F.when(declared, F.col("decl_parent_kind"))
-                      .otherwise(F.col("_pos_parent.k")))
-          .withColumn("parent_id", F.when(declared, F.col("decl_parent_id"))
-                      .otherwise(F.col("_pos_parent.i")))
-          .withColumn("parent_kind_lc", ascii_lower(F.col("parent_kind")))
-          .drop("_pos_parent", "_kind_lc0", *[f"near_{n}" for n in candidates]))
-
-    bad_id = ((F.col("id_text").isNotNull() & F.col("record_id").isNull())
-              | (F.col("pid_text").isNotNull() & F.col("decl_parent_id").isNull()))
-    idless_ok = F.col("kind").isin("Publication", "Price") if rule.idless_children else F.lit(False)
-    missing_id = ~has_id & ~idless_ok
-    text_or_null = ["STRING", "VOID"]
-    bad_type = ((F.col("id_type").isNotNull() & ~F.col("id_type").isin(*text_or_null))
-                | (F.col("pid_type").isNotNull() & ~F.col("pid_type").isin(*text_or_null))
-                | ((F.col("kind_lc") == "productvariant")
-                   & ((F.col("price_type").isNotNull() & ~F.col("price_type").isin(*text_or_null))
-                      | (F.col("compare_type").isNotNull() & ~F.col("compare_type").isin(*text_or_null)))))
-    reason0 = (F.when(F.col("nbytes") > F.lit(rule.limit), F.lit("too_long"))
-               .when(~F.col("is_object"), F.lit("malformed"))
-               .when(bad_id, F.lit("bad_id"))
-               .when(missing_id, F.lit("missing_id"))
-               .when(bad_type, F.lit("bad_type")))
-    df = df.withColumn("reason", reason0)
-    if staged:
-        # Several branches below read the resolved lines; write them once.
-        df = stage(df, f"{rule.name}-resolved")
-
-    kids = df.filter(F.col("reason").isNull() & F.col("needs_parent"))
-    rest = df.filter(~(F.col("reason").isNull() & F.col("needs_parent")))
-    kids_nokey = kids.filter(F.col("parent_id").isNull() | F.col("parent_kind_lc").isNull()) \
-        .withColumn("reason", F.lit("orphan"))
-    kids_key = kids.filter(F.col("parent_id").isNotNull() & F.col("parent_kind_lc").isNotNull())
-
-    top_ok = rest.filter(F.col("reason").isNull())
-    keys = top_ok.select("shop_id", F.col("kind_lc").alias("_pk"), F.col("record_id").alias("_pi"))
-    if rule.name == "inventory_export":
-        items = top_ok.filter(F.col("kind_lc") == "productvariant").select(
-            "shop_id", F.lit("inventoryitem").alias("_pk"), gid_number(F.col("item_gid")).alias("_pi"))
-        keys = keys.unionByName(items.filter(F.col("_pi").isNotNull()))
-    middle = _MIDDLE_KINDS.get(rule.name, ())
-    if middle:
-        mids = kids_key.filter(F.col("kind_lc").isin(*middle))
-        mid_ok = mids.alias("_m").join(
-            keys.distinct().alias("_k"),
-            (F.col("_m.shop_id") == F.col("_k.shop_id")) & (F.col("_m.parent_kind_lc") == F.col("_k._pk"))
-            & (F.col("_m.parent_id") == F.col("_k._pi")), how="left_semi")
-        keys = keys.unionByName(mid_ok.select("shop_id", F.col("kind_lc").alias("_pk"),
-                                              F.col("record_id").alias("_pi")))
-    key_set = keys.distinct().withColumn("_ok", F.lit(True))
-    checked = (kids_key.join(key_set.withColumnRenamed("shop_id", "_ks"),
-                             (kids_key.shop_id == F.col("_ks")) & (kids_key.parent_kind_lc == F.col("_pk"))
-                             & (kids_key.parent_id == F.col("_pi")), how="left")
-               .withColumn("reason", F.when(F.col("_ok").isNull(), F.lit("orphan")))
-               .drop("_ks", "_pk", "_pi", "_ok"))
-    return rest.unionByName(kids_nokey).unionByName(checked)
-
-
-def export_records(spark: SparkSession, data_dir: str, export: str, *, staged: bool = True,
-                   block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Validated records of one export table of ``data_dir``.
-
-    With ``staged`` the parsed lines are written once to the checkpoint folder
-    (so the JSON text is parsed a single time), and so are the validated
-    records, which every entity table of the export then reads.
-    """
-    rule = EXPORT_RULES[export]
-    routed = route_lines(read_table(spark, data_dir, export), rule)
-    if staged:
-        routed = stage(routed, f"{export}-routed")
-    records = validate_export(routed, rule, block_lines, staged=staged)
-    if staged:
-        records = stage(records, f"{export}-records")
-    return records
-
-
-def valid(records: DataFrame) -> DataFrame:
-    """Valid, non-orphan records."""
-    return records.filter(F.col("reason").isNull())
+        found = F.when(kind_lc == kind, F.lit(r)).otherwise(found)
+    return F.when(~F.coalesce(kind_lc.isin(*rule.top_kinds), F.lit(False)), found)
+
+
+def _placed(facts: DataFrame, rule: ExportRule, block_lines: int) -> DataFrame:
+    """Lines without a named parent, with kind and parent by position. Only files with such lines are sorted."""
+    file = ["shop_id", *rule.extra_cols, "file"]
+    wanted = facts.where("by_position").select(*file).distinct()
+    id_kind = ascii_lower(F.col("id_kind"))
+    parent = F.struct(F.col("line_no").alias("o"), F.col("id_kind").alias("k"), F.col("record_id").alias("i"))
+    candidates = {"p": F.when(id_kind == "product", parent), "pv": F.when(id_kind.isin("product", "productvariant"), parent),
+                  "c": F.when(id_kind == "collection", parent)}
+    near = nearest_earlier(facts.join(wanted, file, "left_semi"), file, "line_no", candidates, block_lines).where("by_position")
+
+    near = near.withColumn("_of_variant", F.coalesce(ascii_lower(F.col("near_pv.k")) == "productvariant", F.lit(False)))
+    kind = F.coalesce("kind", F.when(F.col("_of_variant"), F.lit("Price")).otherwise(F.lit("Unknown")))
+    near = near.withColumn("kind", kind).withColumn("kind_lc", ascii_lower(F.col("kind")))
+    how = _parent_rule(rule, F.col("kind_lc"))
+    found = (F.when(how == "p", F.col("near_p")).when(how == "pv", F.col("near_pv")).when(how == "c", F.col("near_c"))
+             .when((how == "v") & F.col("_of_variant"), F.col("near_pv")))
+    near = near.withColumn("_found", found).withColumns({
+        "parent_kind": F.col("_found.k"), "parent_kind_lc": ascii_lower(F.col("_found.k")), "parent_id": F.col("_found.i"),
+        "reason": F.when(F.col("kind") == "Unknown", F.lit("missing_id"))})
+    return near.select(*facts.columns)
+
+
+class ExportRecords:
+    """The records of one export's landed ``lines``. Facts and exceptions are computed once and shared."""
+
+    def __init__(self, lines: DataFrame, rule: ExportRule, block_lines: int = DEFAULT_BLOCK_LINES):
+        self.lines, self.rule, self.block_lines = lines, rule, block_lines
+        self.key = ["shop_id", *rule.extra_cols, "file", "line_no"]
+
+    @cached_property
+    def _facts(self) -> DataFrame:
+        # Inventory levels may name an inventory item, so its id is a possible parent too.
+        item = {"item_gid": self.rule.payload["item_gid"]} if self.rule.name == "inventory_export" else {}
+        return stage(line_facts(self.lines, self.rule, item), f"{self.rule.name}-facts")
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Every line with kind, record_id, parent and final ``reason`` (null for a valid line); no payload."""
+        facts = self._facts.where("not by_position").unionByName(_placed(self._facts, self.rule, self.block_lines))
+        child = F.col("reason").isNull() & (F.col("parent_kind").isNotNull() | _parent_rule(self.rule, F.col("kind_lc")).isNotNull())
+        facts = facts.withColumn("_child", child)
+        shop = ["shop_id", *self.rule.extra_cols]
+        as_key = [*shop, F.col("kind_lc").alias("parent_kind_lc"), F.col("record_id").alias("parent_id")]
+
+        top = facts.where("reason is null and not _child")
+        keys = top.select(*as_key)
+        if self.rule.name == "inventory_export":
+            keys = keys.unionByName(top.select(*shop, F.lit("inventoryitem").alias("parent_kind_lc"), gid_number(F.col("item_gid")).alias("parent_id")))
+        keys = keys.where("parent_id is not null")
+        middle = _MIDDLE_KINDS.get(self.rule.name)
+        if middle:
+            between = facts.where(F.col("_child") & F.col("kind_lc").isin(*middle))
+            keys = keys.unionByName(between.join(keys, [*shop, "parent_kind_lc", "parent_id"], "left_semi").select(*as_key))
+        known = keys.distinct().withColumn("_known", F.lit(True))
+        out = facts.join(known, [*shop, "parent_kind_lc", "parent_id"], "left")
+        reason = F.when(F.col("_child") & F.col("_known").isNull(), F.lit("orphan")).otherwise(F.col("reason"))
+        return stage(out.withColumn("reason", reason).select(
+            *self.key, "kind", "kind_lc", "record_id", "parent_kind", "parent_kind_lc", "parent_id", "reason", "by_position"),
+            f"{self.rule.name}-resolved")
+
+    @cached_property
+    def _exceptions(self) -> DataFrame:
+        """Lines that the record scan can't judge alone, with the verdict on them; later copies of an id are dropped."""
+        same_id = ["shop_id", *self.rule.extra_cols, "kind_lc", "record_id"]
+        valid_ids = self.resolved.where("reason is null and record_id is not null")
+        if self.rule.name == "collection_export":  # a product is listed once for each of its collections
+            valid_ids = valid_ids.where("kind_lc != 'product'")
+        place = F.struct("file", "line_no")
+        repeated = valid_ids.groupBy(*same_id).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        marked = self.resolved.join(repeated.drop("_n"), same_id, "left").withColumn(
+            "dropped", F.col("reason").isNotNull() | F.coalesce(place != F.col("_first"), F.lit(False)))
+        odd = marked.where("by_position or reason = 'orphan' or (reason is null and dropped)")
+        return stage(odd.select(*self.key, *[F.col(c).alias(f"_x_{c}") for c in ("kind", "kind_lc", "parent_kind_lc", "parent_id", "dropped")]),
+                     f"{self.rule.name}-exceptions")
+
+    def of_kind(self, *kinds: str) -> DataFrame:
+        """Valid first records of these kinds (lower case) with their payload columns.
+
+        Only selected fields are read from the lines, and only lines that may be of the kind take part in the join.
+        """
+        facts = line_facts(self.lines, self.rule, self.rule.payload)
+        own = facts.where(F.col("reason").isNull() & (F.col("kind_lc").isin(*kinds) | F.col("kind").isNull()))
+        joined = own.join(self._exceptions, self.key, "left")
+        for c in ("kind", "kind_lc", "parent_kind_lc", "parent_id"):
+            joined = joined.withColumn(c, F.when(F.col("_x_dropped").isNull(), F.col(c)).otherwise(F.col(f"_x_{c}")))
+        kept = joined.where(~F.coalesce("_x_dropped", F.lit(False)) & F.col("kind_lc").isin(*kinds))
+        return kept.select(*self.key, "kind", "kind_lc", "record_id", "parent_kind_lc", "parent_id", *self.rule.payload)
+
+
+def export_records(spark: SparkSession, data_dir: str, export: str, block_lines: int = DEFAULT_BLOCK_LINES) -> ExportRecords:
+    """The records of one export table of ``data_dir``."""
+    return ExportRecords(read_table(spark, data_dir, export), EXPORT_RULES[export], block_lines)
 
 
 def first_wins(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Keep the earliest row (by file, then line number) per key.
-
-    Written as a grouped ``min_by`` so the map-side partial aggregate shrinks
-    repeated keys before the shuffle.
-    """
+    """Keep the earliest row (by file, then line number) per key, for small rows that may repeat."""
     others = [c for c in df.columns if c not in key_cols]
     packed = df.groupBy(*key_cols).agg(
         F.min_by(F.struct(*others), F.struct("file", "line_no")).alias("_w"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedforge.sources import entities as E
-from feedforge.sources.exports import EXPORT_RULES, first_wins, route_lines, validate_export
+from feedforge.sources.exports import EXPORT_RULES, ExportRecords, first_wins
 from feedforge.streaming.versioned import merge_batch, read_latest
 
 LINE_SCHEMA = "shop_id bigint, file string, line_no bigint, line string"
@@ -26,9 +26,8 @@ VARIANT_SCHEMA = ("shop_id bigint, variant_id bigint, product_id bigint, price s
 
 
 def _process(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    rule = EXPORT_RULES["product_export"]
-    records = validate_export(route_lines(batch, rule), rule, staged=False)
-    rejects = records.filter(F.col("reason").isNotNull()).select(
+    records = ExportRecords(batch, EXPORT_RULES["product_export"])
+    rejects = records.resolved.filter(F.col("reason").isNotNull()).select(
         F.lit("product_export").alias("export"), "shop_id", "file", "line_no", "reason")
     rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
     new = E.variants(records).select(*VARIANT_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from feedforge.sources.exports import EXPORT_RULES, export_records, nearest_earlier, route_lines, validate_export
+from feedforge.sources.exports import export_records, nearest_earlier
 from tests.conftest import LINE_SCHEMA, lines
 
 DIRTY = [
@@ -25,7 +25,7 @@ DIRTY = [
 
 def _records(spark, landed):
     d = landed({"product_export": (LINE_SCHEMA, lines(1, "f.jsonl", DIRTY))})
-    return {r.line_no: r for r in export_records(spark, d, "product_export").collect()}
+    return {r.line_no: r for r in export_records(spark, d, "product_export").resolved.collect()}
 
 
 def test_reasons_and_kinds(spark, landed):
@@ -42,7 +42,7 @@ def test_too_long_line_and_its_children(spark, landed):
     big = '{"id":"gid://store/Product/5","title":"' + "x" * 1_310_700 + '"}'
     kid = '{"id":"gid://store/ProductVariant/50","price":"1","__parentId":"gid://store/Product/5"}'
     d = landed({"product_export": (LINE_SCHEMA, lines(1, "f.jsonl", [big, kid]))})
-    r = {x.line_no: x.reason for x in export_records(spark, d, "product_export").collect()}
+    r = {x.line_no: x.reason for x in export_records(spark, d, "product_export").resolved.collect()}
     assert r == {1: "too_long", 2: "orphan"}
 
 
