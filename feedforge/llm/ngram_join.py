@@ -5,6 +5,7 @@ from __future__ import annotations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ STEP = 16
 #: Members of a bucket that are sorted together.
 BUCKET_PART = 4096
 
+#: A task compares two parts of a group, each of about so many texts and bytes of shingles.
+PART_TEXTS, PART_BYTES = 512, 1 << 24
+#: Different shingles that are counted at once.
+SHINGLE_COLUMNS = 4096
+
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 32, (VALUES, 2), np.uint64)
 _ADD, _MULTIPLY = _SEEDS[:, 0].astype(np.uint32), _SEEDS[:, 1].astype(np.uint32) | np.uint32(1)
 
@@ -73,19 +79,27 @@ def fewest_agreeing(similarity: float, tolerance: float, compared: int) -> int:
     return trials
 
 
-def _pruned(pairs: DataFrame, similarity: float, tolerance: float) -> DataFrame:
-    """Drop pairs (a, b, signature_a, signature_b) as soon as their values make the threshold too unlikely."""
-    steps = [(n, fewest_agreeing(similarity, tolerance, n)) for n in range(STEP, VALUES + 1, STEP)]
+def _likely(values: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float, tolerance: float) -> np.ndarray:
+    """Which pairs of rows (a, b) of MinHash ``values`` are left when each goes as soon as the threshold is too unlikely."""
+    alive, agreed = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for n in range(STEP, VALUES + 1, STEP):
+        agreed[alive] += (values[a[alive], n - STEP:n] == values[b[alive], n - STEP:n]).sum(1)
+        alive = alive[agreed[alive] >= fewest_agreeing(similarity, tolerance, n)]
+    return alive
+
+
+def _values(signatures) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, VALUES)
+
 
+def _pruned(pairs: DataFrame, similarity: float, tolerance: float) -> DataFrame:
+    """The pairs (a, b, signature_a, signature_b) that may well reach the threshold."""
     def prune(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, VALUES)
-                    for c in ("signature_a", "signature_b"))
-            alive, agreed = np.arange(len(a)), np.zeros(len(a), int)
-            for n, least in steps:
-                agreed[alive] += (a[alive, n - STEP:n] == b[alive, n - STEP:n]).sum(1)
-                alive = alive[agreed[alive] >= least]
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(pa.array(alive)), batch.column("b").take(pa.array(alive))], ["a", "b"])
+            values = _values(batch.column("signature_a").to_pylist() + batch.column("signature_b").to_pylist())
+            rows = np.arange(len(batch))
+            left = pa.array(_likely(values, rows, rows + len(batch), similarity, tolerance))
+            yield pa.RecordBatch.from_arrays([batch.column("a").take(left), batch.column("b").take(left)], ["a", "b"])
 
     return pairs.mapInArrow(prune, "a binary, b binary")
 
@@ -119,15 +133,20 @@ def _verified(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(verify, "a binary, b binary")
 
 
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """(text_key, bucket) of each text, one bucket for each band of its MinHash values."""
+    width = 4 * BAND_VALUES
+    banded = texts.select("text_key", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "signature")
+    return banded.select("text_key", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))).alias("bucket"))
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket: each member with the bucket's first one, and with the member before it.
 
-    So the number of pairs grows with the members of a bucket, not with their square. Texts that
-    resemble each other meet in many buckets; what links them there links their whole group.
+    So the number of pairs grows with the members of a bucket, not with their square. These pairs put
+    nearly all similar texts into one group; ``_across_groups`` finds what they leave apart.
     """
-    width = 4 * BAND_VALUES
-    banded = texts.select("text_key", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "signature")
-    members = banded.select("text_key", F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, F.lit(width))).alias("bucket"))
+    members = _bucket_members(texts)
     buckets = members.groupBy("bucket").agg(F.min("text_key").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = members.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("text_key"), F.ceil(F.col("size") / BUCKET_PART)))
     shared = shared.withColumn("before", F.lag("text_key").over(Window.partitionBy("bucket", "part").orderBy("text_key")))
@@ -135,6 +154,78 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.where("other < text_key").select(F.col("other").alias("a"), F.col("text_key").alias("b")).distinct()
 
 
+def _in_parts(members: DataFrame, parts) -> DataFrame:
+    """Cut groups into ``parts`` parts, and repeat each member for every pair (i, j) of parts that its own belongs to."""
+    cut = members.withColumn("part", F.pmod(F.xxhash64("text_key"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return cut.withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")).drop("other")
+
+
+def _compared_here(frame) -> np.ndarray:
+    """Pairs of rows that the task of this pair of parts compares: all in one part, or those across two."""
+    part = frame["part"].to_numpy()
+    pairs = np.ones((len(part), len(part)), bool) if frame["i"].iat[0] == frame["j"].iat[0] else part[:, None] != part
+    return np.triu(pairs, 1)
+
+
+def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, tolerance: float) -> DataFrame:
+    """Likely pairs (a, b) that share a bucket but are in different ``groups`` (node, group) so far.
+
+    In buckets of up to three texts all pairs are candidates from the start.
+    """
+    grouped = _bucket_members(texts).join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
+        "group", F.coalesce("group", "text_key"))
+    mixed = grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = mixed.where("size > 3 and least != most").select("bucket", "size")
+    members = grouped.join(mixed, "bucket").join(texts.select("text_key", "signature"), "text_key")
+
+    def compare(frame):
+        group = np.unique(frame["group"].to_numpy(), return_inverse=True)[1]
+        a, b = np.nonzero(_compared_here(frame) & (group[:, None] != group))
+        left = _likely(_values(frame["signature"]), a, b, similarity, tolerance)
+        keys = frame["text_key"].to_numpy()
+        return pd.DataFrame({"a": keys[a[left]], "b": keys[b[left]]})
+
+    parts = F.ceil(F.col("size") / PART_TEXTS)
+    return _in_parts(members, parts).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
+
+
+def similar_counts(sets: list[np.ndarray], compared: np.ndarray, similarity: float) -> np.ndarray:
+    """For each set of shingles, how many of those that it is ``compared`` with (upper triangle) reach the threshold."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLE_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + SHINGLE_COLUMNS])
+        holds = np.zeros((len(sets), min(SHINGLE_COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        shared += holds @ holds.T
+    similar = compared & (shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)))
+    return similar.sum(0) + similar.sum(1)
+
+
+def _link_counts(shingles: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """(text_key, n_links): with how many texts of its group each text reaches the threshold, by exact comparison.
+
+    Pairs are counted where they are compared and never become rows.
+    """
+    members = shingles.join(groups.withColumnRenamed("node", "text_key"), "text_key")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum(F.length("shingles")).alias("bytes"))
+    parts = F.greatest(F.ceil(F.col("size") / PART_TEXTS), F.ceil(F.col("bytes") / PART_BYTES))
+
+    def count(frame):
+        sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
+        return pd.DataFrame({"text_key": frame["text_key"], "n": similar_counts(sets, _compared_here(frame), similarity)})
+
+    counted = _in_parts(members.join(sizes, "group"), parts).select("group", "i", "j", "part", "text_key", "shingles").groupBy(
+        "group", "i", "j").applyInPandas(count, "text_key binary, n long")
+    return counted.groupBy("text_key").agg(F.sum("n").alias("n_links"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest key of each group that ``links`` (a, b) connect: (node, group).
 
@@ -153,6 +244,20 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _shingles_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(text_key, shingles) of all texts in ``pairs``, each read from one document that holds it."""
+    wanted = pairs.select(F.col("a").alias("text_key")).union(pairs.select("b")).distinct()
+    owners = stage(texts.join(wanted, "text_key", "left_semi").select("text_key", F.col("doc_id").alias("owner")), "text-owners")
+    owned = docs.select("doc_id", "text").join(broadcast_if_small(owners.select("owner").distinct()), F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
+    found = _shingled(owned).join(owners, "text_key", "left_semi").groupBy("text_key").agg(F.any_value("shingles").alias("shingles"))
+    return stage(found, "shingles")
+
+
+def _exact(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    sets = lambda side: shingles.select(F.col("text_key").alias(side), F.col("shingles").alias(f"shingles_{side}"))
+    return _verified(pairs.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "shingles_a", "shingles_b"), similarity)
+
+
 def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> DataFrame:
     """Class of each document (doc_id, text): those linked by Jaccard similarities of ``similarity`` and more.
 
@@ -162,8 +267,9 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, toleranc
     Shingles are runs of five words, words as in ``text_hashes``; a text of fewer words is one
     shingle. Texts with the same words count as one from the start. Candidates agree in a band of MinHash
     values; their values are compared step by step, and a pair goes once its chance to reach the
-    threshold falls below ``tolerance``. The rest are compared exactly. In a large group, each text
-    is linked to a few others rather than to all, which is enough to keep the group together.
+    threshold falls below ``tolerance``. The rest are compared exactly. Large buckets are not expanded into all
+    pairs: a few per text form groups, then only texts of different groups are compared, and last the
+    links within each group are counted part by part.
 
     A document without words is a class of its own, with no links. Repeated rows are copies. Documents
     without an id get a class too; a class of only such documents has a null class_id.
@@ -178,15 +284,18 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, toleranc
     likely = stage(_pruned(pairs.join(signatures("a"), "a").join(signatures("b"), "b").select("a", "b", "signature_a", "signature_b"),
                            similarity, tolerance), "likely-pairs")
 
-    wanted = likely.select(F.col("a").alias("text_key")).union(likely.select("b")).distinct()
-    owners = stage(texts.join(wanted, "text_key", "left_semi").select("text_key", F.col("doc_id").alias("owner")), "text-owners")
-    owned = docs.select("doc_id", "text").join(broadcast_if_small(owners.select("owner").distinct()), F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
-    shingles = stage(_shingled(owned).join(owners, "text_key", "left_semi").groupBy("text_key").agg(F.any_value("shingles").alias("shingles")), "shingles")
-    sets = lambda side: shingles.select(F.col("text_key").alias(side), F.col("shingles").alias(f"shingles_{side}"))
-    links = stage(_verified(likely.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "shingles_a", "shingles_b"), similarity), "links")
-
+    shingles = _shingles_of(docs, texts, likely)
+    links = stage(_exact(likely, shingles, similarity), "links")
     groups = connected(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links"))
+
+    apart = stage(_across_groups(texts, groups, similarity, tolerance), "pairs-across-groups")
+    if not apart.isEmpty():
+        more = _shingles_of(docs, texts, apart).join(shingles.select("text_key"), "text_key", "left_anti")
+        shingles = stage(shingles.union(more), "shingles")
+        found = _exact(apart, shingles, similarity)
+        groups = connected(stage(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(found), "links"))
+
+    degrees = _link_counts(shingles, groups, similarity)
     classed = texts.select("text_key", "doc_id", "n_copies").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(
         degrees, "text_key", "left").withColumn("group", F.coalesce("group", "text_key"))
     firsts = classed.groupBy("group").agg(F.min("doc_id").alias("class_id"))

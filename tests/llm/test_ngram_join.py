@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from feedforge.llm import ngram_join
 from feedforge.llm.ngram_join import connected, fewest_agreeing, similarity_classes
 from feedforge.llm.text_hashes import shingle_hashes, word_hashes
 
@@ -28,16 +29,51 @@ def corpus():
     return [*texts, "", None, "!?", "one two", "One, two!", "one two three", "a b c d e f"]
 
 
+def similar(x, y):
+    return bool(x and y) and len(x & y) >= 0.8 * len(x | y)
+
+
+def brute_force_links(texts):
+    """For each text, how many texts with other words are similar to it."""
+    words = [tuple(WORD.findall((t or "").lower())) for t in texts]
+    sets = {w: shingles(t) for w, t in zip(words, texts)}
+    return [sum(other != own and similar(sets[own], sets[other]) for other in sets) for own in words]
+
+
+def test_large_groups_are_counted_in_parts(documents, monkeypatch):
+    """Made-up variants of one text, not all similar to each other, in parts of a few texts."""
+    monkeypatch.setattr(ngram_join, "PART_TEXTS", 7)
+    rng = random.Random(11)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for _ in range(60):
+        copy = list(base)
+        for i in rng.sample(range(len(copy)), rng.randrange(1, 9)):
+            copy[i] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    rows = {r.doc_id: r for r in similarity_classes(documents(texts)).collect()}
+    assert [rows[i].n_links for i in range(60)] == brute_force_links(texts)
+
+
+def test_pairs_across_groups(documents):
+    """Two pairs share a bucket; what the groups leave apart is compared, and only that."""
+    texts = [" ".join(f"w{i}" for i in range(100)) + f" end{k}" for k in range(5)]
+    signed = ngram_join._signed(documents(texts)).dropDuplicates(["text_key"])
+    keys = sorted(bytes(r.text_key) for r in signed.collect())
+    groups = documents([""]).sparkSession.createDataFrame([(keys[i], keys[i // 2 * 2]) for i in range(4)], "node binary, group binary")
+    found = {frozenset((bytes(r.a), bytes(r.b))) for r in ngram_join._across_groups(signed, groups, 0.8, 1e-4).collect()}
+    assert found == {frozenset((keys[i], keys[j])) for i in range(5) for j in range(i) if i // 2 != j // 2}
+
+
 def test_classes_equal_brute_force(documents):
     texts = corpus()
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            if similar(sets[i], sets[j]):
                 group = [group[j] if g == group[i] else g for g in group] if group[j] < group[i] else [group[i] if g == group[j] else g for g in group]
     rows = {r.doc_id: r for r in similarity_classes(documents(texts)).collect()}
     assert [rows[i].class_id for i in range(len(texts))] == group
-    assert rows[0].n_copies == 2 and rows[0].n_links >= 1
+    assert rows[0].n_copies == 2 and [rows[i].n_links for i in range(len(texts))] == brute_force_links(texts)
     assert similarity_classes(documents([])).count() == 0
 
 
