@@ -118,21 +118,6 @@ def _shingled(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(shingle, "text_key binary, shingles binary")
 
 
-def _verified(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b, shingles_a, shingles_b) whose exact Jaccard similarity reaches the threshold."""
-    def verify(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(shared >= similarity * (len(x) + len(y) - shared))
-            keep = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-
-    return pairs.mapInArrow(verify, "a binary, b binary")
-
-
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """(text_key, bucket) of each text, one bucket for each band of its MinHash values."""
     width = 4 * BAND_VALUES
@@ -168,7 +153,7 @@ def _compared_here(frame) -> np.ndarray:
 
 
 def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, tolerance: float) -> DataFrame:
-    """Likely pairs (a, b) that share a bucket but are in different ``groups`` (node, group) so far.
+    """Likely pairs (a, b) that share a bucket but are in different ``groups`` (node, group) so far, one for each two groups.
 
     In buckets of up to three texts all pairs are candidates from the start.
     """
@@ -182,6 +167,8 @@ def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, toler
         group = np.unique(frame["group"].to_numpy(), return_inverse=True)[1]
         a, b = np.nonzero(_compared_here(frame) & (group[:, None] != group))
         left = _likely(_values(frame["signature"]), a, b, similarity, tolerance)
+        joined = np.minimum(group[a[left]], group[b[left]]) * len(group) + np.maximum(group[a[left]], group[b[left]])
+        left = left[np.unique(joined, return_index=True)[1]]
         keys = frame["text_key"].to_numpy()
         return pd.DataFrame({"a": keys[a[left]], "b": keys[b[left]]})
 
@@ -189,8 +176,8 @@ def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, toler
     return _in_parts(members, parts).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
 
 
-def similar_counts(sets: list[np.ndarray], compared: np.ndarray, similarity: float) -> np.ndarray:
-    """For each set of shingles, how many of those that it is ``compared`` with (upper triangle) reach the threshold."""
+def _similar(sets: list[np.ndarray], compared: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the ``compared`` pairs of sets (upper triangle) reach the threshold, as a symmetric matrix."""
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -205,13 +192,24 @@ def similar_counts(sets: list[np.ndarray], compared: np.ndarray, similarity: flo
         holds[owner[a:b], column[a:b] - first] = 1
         shared += holds @ holds.T
     similar = compared & (shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)))
-    return similar.sum(0) + similar.sum(1)
+    return similar | similar.T
+
 
+def _first_linked(similar: np.ndarray) -> np.ndarray:
+    """The first row that each row is linked to, directly or through others."""
+    first = np.arange(len(similar))
+    while True:
+        nearer = np.minimum(first, np.where(similar, first, len(first)).min(1))
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer
 
-def _link_counts(shingles: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """(text_key, n_links): with how many texts of its group each text reaches the threshold, by exact comparison.
 
-    Pairs are counted where they are compared and never become rows.
+def _compared(shingles: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Compare all texts of a group exactly: (text_key, n, first), for each pair of parts that a text is in.
+
+    ``n`` is the number of similar texts there and ``first`` one that they connect it to. So pairs never become rows.
     """
     members = shingles.join(groups.withColumnRenamed("node", "text_key"), "text_key")
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.sum(F.length("shingles")).alias("bytes"))
@@ -219,11 +217,12 @@ def _link_counts(shingles: DataFrame, groups: DataFrame, similarity: float) -> D
 
     def count(frame):
         sets = [np.frombuffer(x, np.uint64) for x in frame["shingles"]]
-        return pd.DataFrame({"text_key": frame["text_key"], "n": similar_counts(sets, _compared_here(frame), similarity)})
+        similar = _similar(sets, _compared_here(frame), similarity)
+        keys = frame["text_key"].to_numpy()
+        return pd.DataFrame({"text_key": keys, "n": similar.sum(0), "first": keys[_first_linked(similar)]})
 
-    counted = _in_parts(members.join(sizes, "group"), parts).select("group", "i", "j", "part", "text_key", "shingles").groupBy(
-        "group", "i", "j").applyInPandas(count, "text_key binary, n long")
-    return counted.groupBy("text_key").agg(F.sum("n").alias("n_links"))
+    return _in_parts(members.join(sizes, "group"), parts).select("group", "i", "j", "part", "text_key", "shingles").groupBy(
+        "group", "i", "j").applyInPandas(count, "text_key binary, n long, first binary")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -244,20 +243,14 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
-def _shingles_of(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(text_key, shingles) of all texts in ``pairs``, each read from one document that holds it."""
-    wanted = pairs.select(F.col("a").alias("text_key")).union(pairs.select("b")).distinct()
+def _shingles_of(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(text_key, shingles) of the ``wanted`` texts, each read from one document that holds it."""
     owners = stage(texts.join(wanted, "text_key", "left_semi").select("text_key", F.col("doc_id").alias("owner")), "text-owners")
     owned = docs.select("doc_id", "text").join(broadcast_if_small(owners.select("owner").distinct()), F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
     found = _shingled(owned).join(owners, "text_key", "left_semi").groupBy("text_key").agg(F.any_value("shingles").alias("shingles"))
     return stage(found, "shingles")
 
 
-def _exact(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    sets = lambda side: shingles.select(F.col("text_key").alias(side), F.col("shingles").alias(f"shingles_{side}"))
-    return _verified(pairs.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "shingles_a", "shingles_b"), similarity)
-
-
 def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, tolerance: float = TOLERANCE) -> DataFrame:
     """Class of each document (doc_id, text): those linked by Jaccard similarities of ``similarity`` and more.
 
@@ -267,9 +260,9 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, toleranc
     Shingles are runs of five words, words as in ``text_hashes``; a text of fewer words is one
     shingle. Texts with the same words count as one from the start. Candidates agree in a band of MinHash
     values; their values are compared step by step, and a pair goes once its chance to reach the
-    threshold falls below ``tolerance``. The rest are compared exactly. Large buckets are not expanded into all
-    pairs: a few per text form groups, then only texts of different groups are compared, and last the
-    links within each group are counted part by part.
+    threshold falls below ``tolerance``. Large buckets are not expanded into all pairs: a few
+    per text form groups, then only texts of different groups are tried. Within the groups all texts are
+    compared exactly, part by part.
 
     A document without words is a class of its own, with no links. Repeated rows are copies. Documents
     without an id get a class too; a class of only such documents has a null class_id.
@@ -284,18 +277,15 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, toleranc
     likely = stage(_pruned(pairs.join(signatures("a"), "a").join(signatures("b"), "b").select("a", "b", "signature_a", "signature_b"),
                            similarity, tolerance), "likely-pairs")
 
-    shingles = _shingles_of(docs, texts, likely)
-    links = stage(_exact(likely, shingles, similarity), "links")
-    groups = connected(links)
-
-    apart = stage(_across_groups(texts, groups, similarity, tolerance), "pairs-across-groups")
+    near = connected(likely)
+    apart = stage(_across_groups(texts, near, similarity, tolerance), "pairs-across-groups")
     if not apart.isEmpty():
-        more = _shingles_of(docs, texts, apart).join(shingles.select("text_key"), "text_key", "left_anti")
-        shingles = stage(shingles.union(more), "shingles")
-        found = _exact(apart, shingles, similarity)
-        groups = connected(stage(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(found), "links"))
+        near = connected(near.select(F.col("node").alias("a"), F.col("group").alias("b")).union(apart))
 
-    degrees = _link_counts(shingles, groups, similarity)
+    shingles = _shingles_of(docs, texts, near.select(F.col("node").alias("text_key")))
+    compared = stage(_compared(shingles, near, similarity), "compared-texts")
+    groups = connected(compared.select(F.col("text_key").alias("a"), F.col("first").alias("b")))
+    degrees = compared.groupBy("text_key").agg(F.sum("n").alias("n_links"))
     classed = texts.select("text_key", "doc_id", "n_copies").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(
         degrees, "text_key", "left").withColumn("group", F.coalesce("group", "text_key"))
     firsts = classed.groupBy("group").agg(F.min("doc_id").alias("class_id"))

@@ -55,13 +55,13 @@ def test_large_groups_are_counted_in_parts(documents, monkeypatch):
 
 
 def test_pairs_across_groups(documents):
-    """Two pairs share a bucket; what the groups leave apart is compared, and only that."""
+    """Five similar texts in three groups: each two groups are found to be near."""
     texts = [" ".join(f"w{i}" for i in range(100)) + f" end{k}" for k in range(5)]
     signed = ngram_join._signed(documents(texts)).dropDuplicates(["text_key"])
     keys = sorted(bytes(r.text_key) for r in signed.collect())
     groups = documents([""]).sparkSession.createDataFrame([(keys[i], keys[i // 2 * 2]) for i in range(4)], "node binary, group binary")
-    found = {frozenset((bytes(r.a), bytes(r.b))) for r in ngram_join._across_groups(signed, groups, 0.8, 1e-4).collect()}
-    assert found == {frozenset((keys[i], keys[j])) for i in range(5) for j in range(i) if i // 2 != j // 2}
+    found = {frozenset((keys.index(r.a) // 2, keys.index(r.b) // 2)) for r in ngram_join._across_groups(signed, groups, 0.8, 1e-4).collect()}
+    assert found == {frozenset((0, 1)), frozenset((0, 2)), frozenset((1, 2))}
 
 
 def test_classes_equal_brute_force(documents):
