@@ -139,10 +139,14 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.where("other < text_key").select(F.col("other").alias("a"), F.col("text_key").alias("b")).distinct()
 
 
-def _in_parts(members: DataFrame, parts) -> DataFrame:
-    """Cut groups into ``parts`` parts, and repeat each member for every pair (i, j) of parts that its own belongs to."""
+def _in_parts(members: DataFrame, group: str, parts) -> DataFrame:
+    """Cut groups into ``parts`` parts, and repeat each member for every pair (i, j) of parts that its own belongs to.
+
+    Rows are dealt by all three columns. Left to itself, Spark would keep them dealt by ``group`` after a
+    join on it, and one task would compare all parts of a large group.
+    """
     cut = members.withColumn("part", F.pmod(F.xxhash64("text_key"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    return cut.withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")).drop("other")
+    return cut.withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")).drop("other").repartition(group, "i", "j")
 
 
 def _compared_here(frame) -> np.ndarray:
@@ -173,7 +177,7 @@ def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, toler
         return pd.DataFrame({"a": keys[a[left]], "b": keys[b[left]]})
 
     parts = F.ceil(F.col("size") / PART_TEXTS)
-    return _in_parts(members, parts).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
+    return _in_parts(members, "bucket", parts).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
 
 
 def _similar(sets: list[np.ndarray], compared: np.ndarray, similarity: float) -> np.ndarray:
@@ -221,8 +225,8 @@ def _compared(shingles: DataFrame, groups: DataFrame, similarity: float) -> Data
         keys = frame["text_key"].to_numpy()
         return pd.DataFrame({"text_key": keys, "n": similar.sum(0), "first": keys[_first_linked(similar)]})
 
-    return _in_parts(members.join(sizes, "group"), parts).select("group", "i", "j", "part", "text_key", "shingles").groupBy(
-        "group", "i", "j").applyInPandas(count, "text_key binary, n long, first binary")
+    sized = members.join(sizes, "group").withColumn("parts", parts).select("group", "parts", "text_key", "shingles")
+    return _in_parts(sized, "group", F.col("parts")).groupBy("group", "i", "j").applyInPandas(count, "text_key binary, n long, first binary")
 
 
 def connected(links: DataFrame) -> DataFrame:
