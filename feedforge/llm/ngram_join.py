@@ -157,7 +157,7 @@ def _compared_here(frame) -> np.ndarray:
 
 
 def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, tolerance: float) -> DataFrame:
-    """Likely pairs (a, b) that share a bucket but are in different ``groups`` (node, group) so far, one for each two groups.
+    """Pairs (a, b) of ``groups`` (node, group) with likely pairs of texts that share a bucket; a text without a group is its own.
 
     In buckets of up to three texts all pairs are candidates from the start.
     """
@@ -168,13 +168,11 @@ def _across_groups(texts: DataFrame, groups: DataFrame, similarity: float, toler
     members = grouped.join(mixed, "bucket").join(texts.select("text_key", "signature"), "text_key")
 
     def compare(frame):
-        group = np.unique(frame["group"].to_numpy(), return_inverse=True)[1]
+        names, group = np.unique(frame["group"].to_numpy(), return_inverse=True)
         a, b = np.nonzero(_compared_here(frame) & (group[:, None] != group))
         left = _likely(_values(frame["signature"]), a, b, similarity, tolerance)
-        joined = np.minimum(group[a[left]], group[b[left]]) * len(group) + np.maximum(group[a[left]], group[b[left]])
-        left = left[np.unique(joined, return_index=True)[1]]
-        keys = frame["text_key"].to_numpy()
-        return pd.DataFrame({"a": keys[a[left]], "b": keys[b[left]]})
+        joined = np.unique(np.sort(np.stack([group[a[left]], group[b[left]]], 1), 1), axis=0)
+        return pd.DataFrame({"a": names[joined[:, 0]], "b": names[joined[:, 1]]})
 
     parts = F.ceil(F.col("size") / PART_TEXTS)
     return _in_parts(members, "bucket", parts).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
@@ -232,21 +230,28 @@ def _compared(shingles: DataFrame, groups: DataFrame, similarity: float) -> Data
 def connected(links: DataFrame) -> DataFrame:
     """The smallest key of each group that ``links`` (a, b) connect: (node, group).
 
-    Every round takes the smallest group among a node's neighbours, then jumps to that group's own
-    group, so that long chains shorten by half and more each time.
+    Every round a node takes the smallest group known to its neighbours or to the head of its own
+    group, so that long chains shorten by half and more each time. ``links`` is read in each round.
     """
-    both = stage(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
-    groups = stage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group")), "groups")
+    neighbours = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(links.select("b", "a"))
+    groups = stage(neighbours.groupBy("node").agg(F.least(F.col("node"), F.min("near")).alias("group")), "groups")
     while True:
-        nearer = both.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
-        joined = groups.join(nearer, "node").select("node", "group", F.least("group", "near").alias("near"))
-        jumps = groups.select(F.col("node").alias("near"), F.col("group").alias("far"))
-        after = stage(joined.join(jumps, "near").select("node", F.col("group").alias("old"), F.least("near", "far").alias("group")), "groups")
+        heads = groups.select("node", F.col("group").alias("near"), F.col("group").alias("old"))
+        known = groups.select(F.col("node").alias("near"), F.col("group").alias("found"))
+        asked = neighbours.withColumn("old", F.lit(None).cast("binary")).union(heads)
+        after = stage(asked.join(known, "near").groupBy("node").agg(F.min("found").alias("group"), F.max("old").alias("old")), "groups")
         groups = after.select("node", "group")
         if after.where("group != old").isEmpty():
             return groups
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, group) after joining those that ``links`` (a, b) connect; a group unknown so far is a single node."""
+    merged = connected(links).select(F.col("node").alias("group"), F.col("group").alias("into"))
+    known = groups.union(merged.select("group", "group")).distinct()
+    return known.join(merged, "group", "left").select("node", F.coalesce("into", "group").alias("group"))
+
+
 def _shingles_of(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(text_key, shingles) of the ``wanted`` texts, each read from one document that holds it."""
     owners = stage(texts.join(wanted, "text_key", "left_semi").select("text_key", F.col("doc_id").alias("owner")), "text-owners")
@@ -282,9 +287,9 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, toleranc
                            similarity, tolerance), "likely-pairs")
 
     near = connected(likely)
-    apart = stage(_across_groups(texts, near, similarity, tolerance), "pairs-across-groups")
+    apart = stage(_across_groups(texts, near, similarity, tolerance), "groups-to-join")
     if not apart.isEmpty():
-        near = connected(near.select(F.col("node").alias("a"), F.col("group").alias("b")).union(apart))
+        near = stage(_merged(near, apart), "groups")
 
     shingles = _shingles_of(docs, texts, near.select(F.col("node").alias("text_key")))
     compared = stage(_compared(shingles, near, similarity), "compared-texts")
