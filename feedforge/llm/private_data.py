@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from feedforge.session import read_table
 
 EDGE, END = r"(?<![\w.+@-])", r"(?![\w@]|[.-]\d)"
+DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./-]\d{2}[./-]\d{4})" + END
 #: What is looked for, in the order in which a match is taken. Numbers and dates must also be valid, see ``_replaced``.
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "date": EDGE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}[./-]\d{2}[./-]\d{4})" + END,
+    "date": EDGE + DATE,
     "ip": EDGE + r"\d{1,3}(?:\.\d{1,3}){3}" + END,
-    "card": EDGE + r"\d(?:[ -]?\d){12,18}" + END,
+    # A run of numbers, up to a date; cards are looked for within it, see ``_cards``.
+    "card": EDGE + rf"\d(?:(?: (?!{DATE})|-)?\d){{12,499}}" + END,
     "phone": r"(?<![\w.@-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}" + END,
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
@@ -106,13 +108,40 @@ def _date(match: Column, key: str) -> Column:
         (r"^\d{4}", "yyyy-MM-dd"), (r"^\d\d-", "dd-MM-yyyy"), (r"^\d\d-", "MM-dd-yyyy"))])
 
 
-def _card(match: Column, key: str) -> Column:
+def _card(number: Column, key: str) -> Column:
+    """The pseudonym of a card number, null if it has a wrong length or check digit."""
     def valid(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
         other = _once(permuted_digits(body, key, "card"), lambda b: F.concat(b, check_digit(b)))
-        return F.when(F.substring(digits, -1, 1) == check_digit(body), _in_format(match, other))
+        return F.when(F.char_length(digits).between(13, 19) & (F.substring(digits, -1, 1) == check_digit(body)), _in_format(number, other))
 
-    return _once(F.regexp_replace(match, "[^0-9]", ""), valid)
+    return _once(F.regexp_replace(number, "[^0-9]", ""), valid)
+
+
+def _cards(match: Column, key: str) -> Column:
+    """(kinds, text) of a run of numbers with all its cards replaced, null if it has none.
+
+    Expiry dates, security codes and other numbers may stand beside a card. So from each number on, the
+    longest valid card that ends with a number is taken, and the search goes on behind it.
+    """
+    def replaced(numbers: Column) -> Column:
+        def longest(i: Column) -> Column:
+            ends = F.sequence(F.lit(1), F.least(F.lit(19), F.size(numbers) - i))
+            cards = F.transform(ends, lambda n: F.struct(n.alias("n"), _card(F.array_join(F.slice(numbers, i + 1, n), ""), key).alias("text")))
+            return F.try_element_at(F.filter(cards, lambda c: c["text"].isNotNull()), F.lit(-1))
+
+        def step(done: Column, i: Column) -> Column:
+            def extended(card: Column) -> Column:
+                return F.struct(F.when(card.isNull(), done["kinds"]).otherwise(F.array_append(done["kinds"], F.lit("card"))).alias("kinds"),
+                                F.concat(done["text"], F.coalesce(card["text"], F.get(numbers, i))).alias("text"),
+                                (i + F.coalesce(card["n"], F.lit(1))).alias("next"))
+            return F.when(i < done["next"], done).otherwise(_once(longest(i), extended))
+
+        start = F.struct(F.array().cast("array<string>").alias("kinds"), F.lit("").alias("text"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(numbers) - 1), start, step,
+                           lambda done: F.when(F.size(done["kinds"]) > 0, F.struct(done["kinds"], done["text"])))
+
+    return _once(F.regexp_extract_all(match, F.lit("[ -]?[0-9]+"), F.lit(0)), replaced)
 
 
 def _phone(match: Column, key: str) -> Column:
@@ -125,11 +154,11 @@ def _phone(match: Column, key: str) -> Column:
 
 
 def _replaced(match: Column, key: str) -> Column:
-    """(kind, pseudonym) of a match; both null where the number or date isn't valid."""
-    makers = {"email": _email, "date": _date, "ip": _ip, "card": _card, "phone": _phone}
-    named = lambda kind: lambda new: F.when(new.isNotNull(), F.struct(F.lit(kind).alias("kind"), new.alias("text")))
-    return F.coalesce(*[F.when(match.rlike(f"^(?:{FORMATS[kind]})$"), _once(make(match, key), named(kind)))
-                        for kind, make in makers.items()])
+    """(kinds, text) of a match: what was replaced in it, and the result; null where no number or date is valid."""
+    named = lambda kind, make: lambda match, key: _once(make(match, key), lambda new: F.when(
+        new.isNotNull(), F.struct(F.array(F.lit(kind)).alias("kinds"), new.alias("text"))))
+    makers = {"email": named("email", _email), "date": named("date", _date), "ip": named("ip", _ip), "card": _cards, "phone": named("phone", _phone)}
+    return F.coalesce(*[F.when(match.rlike(f"^(?:{FORMATS[kind]})$"), make(match, key)) for kind, make in makers.items()])
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -149,7 +178,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     marked = docs.withColumn("_found", found)
     pieces = F.zip_with(F.split(text, ANY, -1), F.col("_found"), lambda between, m: F.concat(
         between, F.coalesce(m["new"]["text"], m["old"], F.lit(""))))
-    kinds = F.coalesce(F.filter(F.transform("_found", lambda m: m["new"]["kind"]), lambda k: k.isNotNull()),
+    kinds = F.coalesce(F.flatten(F.filter(F.transform("_found", lambda m: m["new"]["kinds"]), lambda k: k.isNotNull())),
                        F.array().cast("array<string>"))
     return (marked.withColumn("private_kinds", kinds)
             .withColumn("n_private", F.size("private_kinds").cast("long"))

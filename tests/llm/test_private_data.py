@@ -36,6 +36,18 @@ def test_formats_stay_and_equal_values_stay_linked(documents):
     assert pseudonymise(docs, "other").where("doc_id = 0").first().text != new
 
 
+def test_cards_beside_other_numbers(documents):
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{spaced} 12/27", f"{card} 123", f"12 {card}", f"123456 {spaced}", f"{spaced} {card}", f"{spaced} 2027-12-01", "4111 1111 1111 1112 123"]
+    new = [r for r in pseudonymise(documents(texts), "key").orderBy("doc_id").collect()]
+    assert [r.private_kinds for r in new] == [["card"]] * 4 + [["card", "card"], ["card", "date"], []]
+    other = new[1].text.removesuffix(" 123")
+    assert luhn(other) and other != card
+    other_spaced = " ".join(other[i:i + 4] for i in range(0, 16, 4))
+    assert [r.text for r in new[:5]] == [f"{other_spaced} 12/27", f"{other} 123", f"12 {other}", f"123456 {other_spaced}", f"{other_spaced} {other}"]
+    assert new[5].text.startswith(other_spaced) and "2027-12-01" not in new[5].text and new[6].text == texts[6]
+
+
 def test_other_columns_and_empty_table(documents):
     docs = documents(["call +1 (569) 555-6633"]).withColumn("n_private", F.lit("old"))
     out = pseudonymise(docs, "key")
