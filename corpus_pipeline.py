@@ -36,14 +36,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    return _without(docs, similarity_classes(docs).where("class_id != doc_id").select("doc_id"))
+    """Keep one row of each group of similar documents: that with the smallest id, null counting as the largest."""
+    rows = _numbered(docs)
+    classes = similarity_classes(_by_row(rows)).withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id").hint("merge"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = classes.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return rows.join(firsts.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more words in a row of a benchmark item."""
-    found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated").select("doc_id"))
+    rows = _numbered(docs)
+    found = contamination(_by_row(rows), read_table(spark, sf_dir, "benchmark")).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(found.hint("merge"), "_row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +56,14 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, whose number grows with the corpus."""
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row (``_row``), since ids can repeat or be null. It is written, so that it stays the same."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows for operators that tell documents apart by ``doc_id``."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
 
 
 STAGES = [
