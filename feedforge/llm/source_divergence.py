@@ -6,11 +6,10 @@ pair of sources, so only the words that a source has are looked at one by one.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,42 +23,55 @@ SCALE = 1_000_000_000
 TOP_WORDS = 10
 #: Sources and words of one block of the matrix.
 BLOCK_SOURCES, BLOCK_WORDS = 32, 2048
-#: Different words that a task gathers before it passes their counts on.
-GATHERED_WORDS = 1 << 19
+#: Texts are counted in blocks of about so many bytes.
+BLOCK_BYTES = 1 << 25
 
 #: Lower-cases A-Z and turns all other ASCII characters but letters into spaces.
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+_LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text and word of each occurrence, as numbers, and the different words of some texts."""
+    _, offsets, data = texts.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[texts.offset, texts.offset + len(texts)]] if len(texts) else (0, 0)
+    data = np.frombuffer(data, np.uint8)[:last] if last else np.empty(0, np.uint8)
+    plain = pa.Array.from_buffers(pa.large_string(), len(texts), [None, offsets, pa.py_buffer(_LETTERS[data])], offset=texts.offset)
+    split = pc.ascii_split_whitespace(plain)
+    words = pc.dictionary_encode(split.flatten())
+    text, word = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy())), words.indices.to_numpy()
+    blank = pc.index(words.dictionary, pa.scalar("", words.dictionary.type)).as_py()
+    return text[word != blank], word[word != blank], words.dictionary
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, word, n, n_docs): occurrences of each word, and documents that have it. A null word stands for the source itself."""
     def count(batches):
-        held, gathered = defaultdict(lambda: (Counter(), Counter())), 0
         for batch in batches:
-            for lang, source, text in zip(*[batch.column(c).to_pylist() for c in ("lang", "source", "text")]):
-                occurrences, documents = held[lang, source]
-                words, before = text.encode().translate(_LETTERS).split(), len(occurrences)
-                occurrences.update(words)
-                documents.update(set(words))
-                gathered += len(occurrences) - before
-                if gathered >= GATHERED_WORDS:
-                    yield from rows(held)
-                    held.clear()
-                    gathered = 0
-        yield from rows(held)
-
-    def rows(held):
-        for (lang, source), (occurrences, documents) in held.items():
-            words = [*occurrences]
-            size = len(words) + 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * size), pa.array([source] * size), pa.array([w.decode() for w in words] + [None], pa.string()),
-                pa.array([occurrences[w] for w in words] + [0], pa.int64()), pa.array([documents[w] for w in words] + [0], pa.int64())],
-                ["lang", "source", "word", "n", "n_docs"])
+            texts = batch.column("text").cast(pa.large_string())
+            first, ends = 0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+            while first < len(texts):
+                size = max(1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BLOCK_BYTES, "right")) - first)
+                yield counted(batch.slice(first, size), texts.slice(first, size))
+                first += size
+
+    def counted(batch, texts):
+        groups = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
+        group, names = pd.factorize(pd.MultiIndex.from_arrays([groups.field(0).to_pandas(), groups.field(1).to_pandas()]))
+        text, word, words = _words(texts)
+        pairs, n = np.unique(word.astype(np.int64) * len(texts) + text, return_counts=True)
+        word, group_of = pairs // max(len(texts), 1), group[pairs % max(len(texts), 1)]
+        kinds, at, n_docs = np.unique(word * len(names) + group_of, return_inverse=True, return_counts=True)
+        sums = np.bincount(at, n, len(kinds)).astype(np.int64)
+        group_of = np.concatenate([kinds % len(names), np.arange(len(names))])
+        nothing, zeros = pa.nulls(len(names), pa.large_string()), np.zeros(len(names), np.int64)
+        lang, source = [pa.array(names.get_level_values(i), pa.string()).take(pa.array(group_of)) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([
+            lang, source, pa.concat_arrays([words.take(pa.array(kinds // len(names))), nothing]).cast(pa.string()),
+            pa.array(np.concatenate([sums, zeros])), pa.array(np.concatenate([n_docs, zeros]))], ["lang", "source", "word", "n", "n_docs"])
 
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    counted = docs.select(*text).mapInArrow(count, "lang string, source string, word string, n long, n_docs long")
-    return counted.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    found = docs.select(*text).mapInArrow(count, "lang string, source string, word string, n long, n_docs long")
+    return found.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def share(n: Column, total: Column, words: Column) -> Column:
@@ -82,58 +94,44 @@ def divergence(p, q):
     return (p - q) ** 2 // (p + q)
 
 
-def _interleaved(rows: np.ndarray, columns: np.ndarray, levels: int) -> np.ndarray:
-    """Numbers of cells in which the quadrants of each level are ranges: two bits, of row and column, for each level."""
-    code = np.zeros(len(rows), np.int64)
-    for bit in range(levels):
-        code |= (rows >> bit & 1) << (2 * bit + 1) | (columns >> bit & 1) << (2 * bit)
-    return code
+def occupied_quadrants(counts: np.ndarray) -> list[np.ndarray]:
+    """The quadtree of a block: for each level, from single cells up to one quadrant, whether its quadrants hold any count."""
+    levels = [counts > 0]
+    while levels[-1].size > 1:
+        last = np.pad(levels[-1], [(0, n % 2) for n in levels[-1].shape])
+        levels.append(last[::2, ::2] | last[1::2, ::2] | last[::2, 1::2] | last[1::2, 1::2])
+    return levels
 
 
-def block_divergences(rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_columns: int,
-                      across: int | None = None) -> np.ndarray:
-    """Sums over the columns of a block of ``divergence`` between each two rows, as an upper triangle.
+def block_divergences(counts: np.ndarray, totals: np.ndarray, across: int | None = None) -> np.ndarray:
+    """Sums over the columns (words) of a block of ``divergence`` between each two rows (sources), as an upper triangle.
 
-    ``rows``, ``columns`` and ``counts`` are the cells with counts, ``totals`` the smoothed totals of all rows. The quadtree keeps
-    the occupied quadrants of each level as sorted numbers. Two rows' quadrants over the same columns go down together: if both
-    are empty, all their pairs share the count of columns, and only quadrants with counts are split further.
-    With ``across``, only rows before that one are paired with the others.
+    ``totals`` are the smoothed totals of the rows. Quadrants of two rows over the same columns go down the tree together. Where both
+    are empty, all pairs in them have a single price per column and are done; only quadrants with counts are split.
+    With ``across``, rows before that one are paired with the others, and the rest of the result means nothing.
     """
-    n = len(totals)
-    levels = max(int(n - 1).bit_length(), int(max(n_columns, 1) - 1).bit_length())
-    order = np.argsort(codes := _interleaved(rows, columns, levels))
-    codes, counts = codes[order], counts[order]
-    occupied = [codes]
-    for _ in range(levels):
-        occupied.append(np.unique(occupied[-1] >> 2))
-
-    def has(level, row, column):
-        at = np.searchsorted(occupied[level], code := _interleaved(row, column, levels - level))
-        return (at < len(occupied[level])) & (np.take(np.append(occupied[level], -1), at) == code)
-
+    n, n_columns = counts.shape
+    if not n_columns:
+        return np.zeros((n, n), np.int64)
+    p, none = shares(counts, totals[:, None]), shares(np.zeros(n, np.int64), totals)
+    tree = occupied_quadrants(counts)
     out, empty = np.zeros((n, n), np.int64), np.zeros((n, n), np.int64)
     a = b = column = np.zeros(1, np.int64)
-    for level in range(levels, -1, -1):
-        some = has(level, a, column) | has(level, b, column)
-        width = np.clip(n_columns - (column << level), 0, 1 << level)
+    for level in range(len(tree) - 1, -1, -1):
+        some = tree[level][a, column] | tree[level][b, column]
+        width = np.minimum(n_columns - (column << level), 1 << level)
         quadrants = np.zeros((-(-n // (1 << level)),) * 2, np.int64)
         np.add.at(quadrants, (a[~some], b[~some]), width[~some])
         empty += np.repeat(np.repeat(quadrants, 1 << level, 0), 1 << level, 1)[:n, :n]
         a, b, column = a[some], b[some], column[some]
         if level:
-            split = [np.concatenate([2 * x + (i >> k & 1) for i in range(8)]) for k, x in enumerate((a, b, column))]
-            a, b, column = split
-            inside = (a <= b) & (b << level - 1 < n) & (column << level - 1 < n_columns)
+            size = 1 << (level - 1)
+            a, b, column = [np.concatenate([2 * x + (i >> k & 1) for i in range(8)]) for k, x in enumerate((a, b, column))]
+            inside = (a <= b) & (b * size < n) & (column * size < n_columns)
             if across is not None:
-                inside &= (a << level - 1 < across) & ((b + 1 << level - 1) > across)
+                inside &= (a * size < across) & ((b + 1) * size > across)
             a, b, column = a[inside], b[inside], column[inside]
-
-    def cells(row):
-        at = np.searchsorted(codes, code := _interleaved(row, column, levels))
-        return np.where(np.take(np.append(codes, -1), at) == code, np.take(np.append(counts, 0), at), 0)
-
-    np.add.at(out, (a, b), divergence(shares(cells(a), totals[a]), shares(cells(b), totals[b])))
-    none = shares(np.zeros(n, np.int64), totals)
+    np.add.at(out, (a, b), divergence(p[a, column], p[b, column]))
     return np.triu(out + empty * divergence(none[:, None], none[None, :]), 1)
 
 
@@ -142,16 +140,13 @@ def _block(frame: pd.DataFrame) -> pd.DataFrame:
     named = frame["word"].isna().to_numpy()
     sources = frame[named].sort_values("number")
     numbers, cells = sources["number"].to_numpy(), frame[~named]
-    rows = np.searchsorted(numbers, cells["number"].to_numpy())
-    columns = pd.factorize(cells["word"])[0]
+    counts = np.zeros((len(numbers), frame["n_columns"].iat[0]), np.int64)
+    counts[np.searchsorted(numbers, cells["number"].to_numpy()), pd.factorize(cells["word"])[0]] = cells["n"].to_numpy()
     # Words that the same sources have lie side by side, so that empty quadrants are large.
-    holders = np.zeros(len(columns) and columns.max() + 1, np.uint64)
-    np.bitwise_or.at(holders, columns, np.uint64(1) << rows.astype(np.uint64))
-    place = np.empty(len(holders), np.int64)
-    place[np.argsort(holders, kind="stable")] = np.arange(len(holders))
+    counts = counts[:, np.lexsort(counts > 0)]
     i, j = frame["i"].iat[0], frame["j"].iat[0]
     across = None if i == j else int((numbers // BLOCK_SOURCES == i).sum())
-    sums = block_divergences(rows, place[columns], cells["n"].to_numpy(), sources["total"].to_numpy(), int(frame["n_columns"].iat[0]), across)
+    sums = block_divergences(counts, sources["total"].to_numpy(), across)
     a, b = np.triu_indices(len(numbers), 1)
     if across is not None:
         a, b = a[both := (a < across) & (b >= across)], b[both]
@@ -200,7 +195,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     no_words = sources.where("n_words = 0").select("lang", none.alias("block"), F.lit(None).cast("string").alias("word")).distinct()
     blocks = words.join(langs, "lang").select("lang", block.alias("block"), "word").unionByName(no_words)
     pairs = _pairs(known.withColumn("block", block), blocks, sources)
-    pairs = pairs.unionByName(pairs.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    both_ways = F.inline(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
+    pairs = pairs.select("lang", "value", both_ways)
 
     p, q = share(F.col("n"), F.col("n_source"), F.col("n_words")), share(F.col("lang_n"), F.col("lang_total"), F.col("n_words"))
     marked = known.select("lang", "source", F.col("word").alias("item"), p.alias("p"), q.alias("q")).where("p > q")

@@ -62,10 +62,9 @@ def test_blocks_with_empty_quadrants():
     for n, width, density in ((1, 5, 0.5), (5, 33, 0.05), (40, 100, 0.3), (3, 0, 0)):
         matrix = np.where(rng.random((n, width)) < density, rng.integers(1, 50, (n, width)), 0)
         totals = matrix.sum(1) + 2 * max(width, 1)
-        rows, columns = np.nonzero(matrix)
         p = shares(matrix, totals[:, None])
         plain = np.array([[(((p[i] - p[j]) ** 2) // (p[i] + p[j])).sum() if i < j else 0 for j in range(n)] for i in range(n)])
-        assert (block_divergences(rows, columns, matrix[rows, columns], totals, width) == plain).all()
+        assert (block_divergences(matrix, totals) == plain).all()
 
 
 def test_shares_of_huge_counts():
