@@ -70,7 +70,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             pa.array(np.concatenate([sums, zeros])), pa.array(np.concatenate([n_docs, zeros]))], ["lang", "source", "word", "n", "n_docs"])
 
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    found = docs.select(*text).mapInArrow(count, "lang string, source string, word string, n long, n_docs long")
+    # Blocks are summed up already, so their counts are shuffled once, by the keys that later steps group by as well.
+    found = docs.select(*text).mapInArrow(count, "lang string, source string, word string, n long, n_docs long").repartition("lang", "word")
     return found.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
@@ -178,10 +179,12 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     ``least_documents`` documents of the language are left out; shares are smoothed, and whole billionths. Missing values in lang, source and text
     count as empty. Repeated rows are documents of their own. A source without words diverges from others by the smoothing alone.
     """
-    counts = stage(word_counts(docs), "word-counts")
-    words = counts.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("_docs"))
-    words = stage(words.where(F.col("_docs") >= least_documents).drop("_docs"), "kept-words")
-    cells = stage(counts.drop("n_docs").join(words, ["lang", "word"]), "source-words")
+    by_word = word_counts(docs).groupBy("lang", "word").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("_docs"), F.collect_list(F.struct("source", "n")).alias("_sources"))
+    by_word = by_word.where((F.col("_docs") >= least_documents) | F.col("word").isNull())
+    counts = stage(by_word.select("lang", "word", "lang_n", F.posexplode("_sources").alias("_place", "_source")).select(
+        "lang", "_source.source", "word", "_source.n", "lang_n", (F.col("_place") == 0).alias("first")), "word-counts")
+    cells = counts.where("word is not null")
+    words = cells.where("first").select("lang", "word", "lang_n")
 
     langs = words.groupBy("lang").agg(F.count(F.lit(1)).alias("n_words"), F.sum("lang_n").alias("lang_total"))
     none = F.lit(0).cast("long")
