@@ -18,3 +18,14 @@ def money2(amount: Column) -> Column:
     # Rounding half up depends on the third decimal alone, so the rest of a plain number is cut off unrounded.
     exact = F.regexp_replace(amount, r"^(\s*[-+]?\d*\.\d{3})\d+\s*$", "$1").try_cast("decimal(38,18)")
     return F.round(exact, 2).cast("decimal(38,2)").cast("string")
+
+
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if the whole of it is one JSON object, else null.
+
+    A JSON parser stops at the end of the first value, so the text is parsed as the only element of an array:
+    anything behind the object then breaks the array or adds an element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = text.rlike(r"(?s)^\s*\{.*\}\s*$") & F.variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(parsed, "$[0]", "variant"))

@@ -99,7 +99,8 @@ def variant_side(cat: Catalog, spec: FeedSpec) -> DataFrame:
         C.option_value(opts, "material").alias("material"),
         C.variant_names_json(opts).alias("variant_names"),
         F.coalesce(F.col("presentment_prices"), F.lit("[]")).alias("presentment_prices"),
-        "display_name", "position", F.col("file").alias("_v_file"), F.col("line_no").alias("_v_line"))
+        "display_name", "position", F.col("file").alias("_v_file"), F.col("line_no").alias("_v_line"),
+        F.col("price").alias("_price_text"), F.col("compare_at_price").alias("_compare_text"))
 
 
 def shops_side(cat: Catalog) -> DataFrame:
@@ -117,15 +118,22 @@ def products_spine(cat: Catalog, spec: FeedSpec, restrict: DataFrame | None = No
     p = product_side(cat, spec, restrict)
     v = variant_side(cat, spec)
     rows = p.join(v, (p.shop_id == v._v_shop_id) & (p.product_id == v._v_product_id), "left")
-    rows = rows.join(shops_side(cat), "shop_id", "left")
+    return feed_cells(rows.join(shops_side(cat), "shop_id", "left"))
+
+
+def feed_cells(rows: DataFrame, kept: tuple = ()) -> DataFrame:
+    """The feed columns and helper columns of rows that join a product side, a variant side and a shop side.
+
+    Columns named in ``kept`` are passed on.
+    """
     has_v = F.col("variant_id").isNotNull()
 
     def vcol(name: str) -> Column:
         return F.when(has_v, F.col(name)).otherwise(F.lit(""))
 
     color = F.when(has_v, F.col("color")).otherwise(F.lit(""))
-    out = rows.select(
-        "shop_id",
+    return rows.select(
+        *kept, "shop_id",
         F.coalesce(F.col("id"), F.lit("")).alias("id"),
         "item_group_id", "parent_title", "description", "brand", "product_type", "tags", "published_status",
         "additional_image_link", "publications", F.col("product_id_text").alias("product_id"),
@@ -155,7 +163,6 @@ def products_spine(cat: Catalog, spec: FeedSpec, restrict: DataFrame | None = No
         F.col("file").alias("product_file"), F.col("line_no").alias("product_line"),
         F.col("_v_file").alias("variant_file"), F.col("_v_line").alias("variant_line"),
     )
-    return out
 
 
 def default_columns(rows: DataFrame, extra: list | None = None) -> DataFrame:

@@ -38,23 +38,27 @@ def header_line(columns: list[str], dialect: Dialect = Dialect()) -> str:
     return dialect.delimiter.join(quoted(c) if c else "" for c in columns)
 
 
-def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect()) -> DataFrame:
-    """Per shop: line 1 is the header, then one line per feed row in ``order``.
+def numbered_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Number the rendered rows (keys, order, text) of each file from 2 on, since a header comes first.
 
-    Rows are dealt out in ranges of the file order, so a large shop spans several tasks. Each task
+    Rows are dealt out in ranges of the file order, so a large file spans several tasks. Each task
     numbers its own rows; a small table of the rows in each range gives the number to start from.
     """
-    text = render_line([F.col(c) for c in columns], dialect).alias("text")
-    ranged = feed.select("shop_id", *order, text).repartitionByRange("shop_id", *order).withColumn("_range", F.spark_partition_id())
+    ranged = rows.select(*keys, *order, "text").repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = stage(ranged, "feed-lines")
-    counts = ranged.groupBy("shop_id", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("shop_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shop_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("shop_id", "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*keys, "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     number = F.col("_before") + F.row_number().over(inside) + 1
-    lines = ranged.join(offsets, ["shop_id", "_range"]).select("shop_id", number.cast("bigint").alias("line_no"), "text")
-    header = counts.select("shop_id").distinct().select("shop_id", F.lit(1).cast("bigint").alias("line_no"),
-                                                        F.lit(header_line(columns, dialect)).alias("text"))
+    return ranged.join(offsets, [*keys, "_range"]).select(*keys, number.cast("bigint").alias("line_no"), "text")
+
+
+def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """Per shop: line 1 is the header, then one line per feed row in ``order``."""
+    lines = numbered_rows(feed.select("shop_id", *order, render_line([F.col(c) for c in columns], dialect).alias("text")), ["shop_id"], order)
+    header = lines.select("shop_id").distinct().select("shop_id", F.lit(1).cast("bigint").alias("line_no"),
+                                                       F.lit(header_line(columns, dialect)).alias("text"))
     return header.unionByName(lines)
 
 

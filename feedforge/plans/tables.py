@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.gid import last_segment
+from feedforge.functions.jsonfmt import json_object
+from feedforge.session import new_folder
 from feedforge.sources import entities as E
 from feedforge.sources.catalog import Catalog
 from feedforge.sources.exports import EXPORT_RULES, export_records
+from feedforge.sources.quarantine import check_exports
 from feedforge.sources.shops import shop_table as _shop_table
 
 ALL_EXPORTS = ("product_export", "inventory_export", "metafield_export", "collection_export",
@@ -123,10 +126,12 @@ def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected export line with the first reason that applies."""
-    r = _all_records(spark, data_dir)
-    return r.filter(F.col("reason").isNotNull()).select("export", "shop_id", "file", "line_no", "reason")
+def export_validation(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Every rejected export line with the first reason that applies, written to a quarantine table first.
+
+    Without ``quarantine_dir`` the table gets a new folder beside the staged tables. ``on_error='fail'`` fails the job if any line is rejected.
+    """
+    return check_exports(Catalog(spark, data_dir), list(ALL_EXPORTS), quarantine_dir or new_folder(spark, "quarantine"), on_error)
 
 
 def record_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +178,7 @@ def variant_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def contextual_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-column contextual price feed (id, contextual_price) for every JSON-object line."""
     lines = Catalog(spark, data_dir).table("contextual_price_export")
-    v = F.expr("try_parse_json(line)")
-    parsed = lines.select("shop_id", "country", "file", "line_no", v.alias("_v"),
-                          F.col("line").rlike(r"^\s*\{").alias("_obj"))
-    ok = parsed.filter(F.col("_v").isNotNull() & F.col("_obj"))
+    ok = lines.select("shop_id", "country", "file", "line_no", json_object(F.col("line")).alias("_v")).filter(F.col("_v").isNotNull())
     id_text = F.expr("try_variant_get(_v, '$.id', 'string')")
     pricing = F.expr("try_variant_get(_v, '$.contextualPricing', 'string')")
     return ok.select("shop_id", "country", "file", "line_no",

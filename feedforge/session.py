@@ -58,10 +58,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``."""
+    """Read one landed table ``<data_dir>/<name>.parquet``.
+
+    JSON objects that repeat a key are valid in landed text, so the session is set to accept them; the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder for one table or run, in the shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), "feedforge-stage", f"{label}-{uuid.uuid4().hex}")
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -70,7 +79,6 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     recompute it nor depend on executors that held it.
     """
     spark = df.sparkSession
-    root = ensure_checkpoint_dir(spark)
-    path = os.path.join(root, "feedforge-stage", f"{label}-{uuid.uuid4().hex}")
+    path = new_folder(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
