@@ -35,8 +35,8 @@ def publications_json(pubs: DataFrame) -> DataFrame:
         F.to_json(ordered(item), KEEP_NULLS).alias("publications"))
 
 
-def presentment_prices_json(prices: DataFrame, currencies: tuple | None = None) -> DataFrame:
-    """Per variant: JSON array of ``{price:{amount, currency_code}, compare_at_price}``,
+def presentment_prices_json(prices: DataFrame, currencies: tuple | None = None, by: tuple = ()) -> DataFrame:
+    """Per variant (and the columns ``by``): JSON array of ``{price:{amount, currency_code}, compare_at_price}``,
     amounts with two decimals; optionally only the listed price currencies."""
     if currencies is not None:
         prices = prices.filter(F.col("currency").isin(*currencies))
@@ -45,7 +45,7 @@ def presentment_prices_json(prices: DataFrame, currencies: tuple | None = None)
                             F.col("compare_currency").alias("currency_code")))
     item = F.struct(F.struct(money2(F.col("amount")).alias("amount"), F.col("currency").alias("currency_code"))
                     .alias("price"), compare.alias("compare_at_price"))
-    return prices.groupBy("shop_id", "variant_id").agg(
+    return prices.groupBy("shop_id", "variant_id", *by).agg(
         F.to_json(ordered(item), KEEP_NULLS).alias("presentment_prices"))
 
 

@@ -62,11 +62,33 @@ def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialec
     return header.unionByName(lines)
 
 
+def render_row(cells: Column, delimiter: Column, enclosure: Column, escape: Column, removed: Column) -> Column:
+    """A whole line from an array of cells, in a dialect that may differ from row to row; the rules are those of ``render_cell``."""
+    def cell(c: Column) -> Column:
+        c = F.call_function("translate", c, removed, F.lit(""))
+        c = F.when(escape == enclosure, c).otherwise(F.replace(c, escape, F.concat(escape, escape)))
+        c = F.replace(c, enclosure, F.concat(escape, enclosure))
+        return F.when(c == "", F.lit("")).otherwise(F.concat(enclosure, c, enclosure))
+
+    return F.call_function("array_join", F.transform(cells, cell), delimiter)
+
+
 def _marker(spark, out_dir: str, name: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(out_dir, name)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def group_of(keys: tuple, groups: int) -> Column:
+    """The group of files that a key is written with."""
+    return F.pmod(F.xxhash64(*keys), F.lit(groups))
+
+
+def pending_groups(spark, out_dir: str, run_id: str, groups: int) -> list[int]:
+    """The groups of files that this delivery has not finished yet."""
+    markers = [_marker(spark, out_dir, f"_done/{run_id}/{group}-of-{groups}") for group in range(groups)]
+    return [group for group, (marker, fs) in enumerate(markers) if not fs.exists(marker)]
+
+
 def write_lines(lines: DataFrame, out_dir: str, run_id: str, keys: tuple = ("shop_id",), compressed: bool = False,
                 groups: int = 16) -> int:
     """Write one text file per key (``<out_dir>/shop_id=<n>/part-*``), lines in ``line_no`` order.
@@ -77,12 +99,9 @@ def write_lines(lines: DataFrame, out_dir: str, run_id: str, keys: tuple = ("sho
     are left alone. Returns the number of groups written by this call.
     """
     spark, written = lines.sparkSession, 0
-    lines = lines.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
-    for group in range(groups):
+    for group in pending_groups(spark, out_dir, run_id, groups):
         marker, fs = _marker(spark, out_dir, f"_done/{run_id}/{group}-of-{groups}")
-        if fs.exists(marker):
-            continue
-        own = lines.where(F.col("_group") == group)
+        own = lines.where(group_of(keys, groups) == group)
         (own.repartition(*keys).sortWithinPartitions(*keys, "line_no").select(*keys, "text")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
          .option("compression", "gzip" if compressed else "none").text(out_dir))
