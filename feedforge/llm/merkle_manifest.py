@@ -211,13 +211,13 @@ def verify_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     same = (F.col("_tree") == delivered.tree) & F.col("_key").eqNullSafe(F.col("key")) & (F.col("_copy") == F.col("copy"))
     found = stage(delivered.join(leaves.drop("tree"), same, "left").select("part", "tree", "key", "digest", "place", "leaf"), "delivered-rows")
 
-    root = manifest.parts.roots.select(F.col("digest").alias("root"))
+    root = manifest.parts.roots.select("tree", F.col("digest").alias("root"))
     parts = manifest.parts.leaves.select(F.lit("").alias("tree"), "place", F.col("key").alias("part_tree"), F.col("digest").alias("subroot"))
     nothing_above = manifest.parts.roots.select("tree", F.array().cast("array<binary>").alias("segments"))
-    above = _descended(manifest.parts, nothing_above, parts).join(parts, ["tree", "place"])
-    above = stage(above.select(F.col("part_tree").alias("tree"), "subroot", "segments"), "part-proofs")
-    proofs = _descended(manifest.rows, above.drop("subroot"), found.where("place is not null").select("tree", "place"))
-    checked = found.join(proofs, ["tree", "place"], "left").join(above.drop("segments"), "tree", "left").join(F.broadcast(root), how="left")
+    above = _descended(manifest.parts, nothing_above, parts).join(parts, ["tree", "place"]).join(root, "tree")
+    above = stage(above.select(F.col("part_tree").alias("tree"), "subroot", "root", "segments"), "part-proofs")
+    proofs = _descended(manifest.rows, above.select("tree", "segments"), found.where("place is not null").select("tree", "place"))
+    checked = found.join(proofs, ["tree", "place"], "left").join(above.drop("segments"), "tree", "left")
     # Segments were gathered from the root down; a proof goes from the leaf up.
     checked = checked.withColumn("_way", _folded("digest", F.reverse("segments")))
     text = lambda c, name: F.lower(F.hex(F.when(F.col("leaf").isNotNull(), F.col(c)))).alias(name)
