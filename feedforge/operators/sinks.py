@@ -54,12 +54,16 @@ def numbered_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return ranged.join(offsets, [*keys, "_range"]).select(*keys, number.cast("bigint").alias("line_no"), "text")
 
 
-def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect()) -> DataFrame:
-    """Per shop: line 1 is the header, then one line per feed row in ``order``."""
-    lines = numbered_rows(feed.select("shop_id", *order, render_line([F.col(c) for c in columns], dialect).alias("text")), ["shop_id"], order)
-    header = lines.select("shop_id").distinct().select("shop_id", F.lit(1).cast("bigint").alias("line_no"),
-                                                       F.lit(header_line(columns, dialect)).alias("text"))
-    return header.unionByName(lines)
+def numbered_lines(feed: DataFrame, columns: list[str], order: list[str], dialect: Dialect = Dialect(), keys: tuple = ("shop_id",)) -> DataFrame:
+    """Per file (``keys``): line 1 is the header, then one line per feed row in ``order``."""
+    return with_header(feed.select(*keys, *order, render_line([F.col(c) for c in columns], dialect).alias("text")), header_line(columns, dialect), order, keys)
+
+
+def with_header(rows: DataFrame, header: str, order: list[str], keys: tuple) -> DataFrame:
+    """Number rendered rows (keys, order, text) behind a header line."""
+    lines = numbered_rows(rows, list(keys), order)
+    first = lines.where("line_no = 2").select(*keys, F.lit(1).cast("bigint").alias("line_no"), F.lit(header).alias("text"))
+    return first.unionByName(lines)
 
 
 def render_row(cells: Column, delimiter: Column, enclosure: Column, escape: Column, removed: Column) -> Column:
@@ -95,8 +99,8 @@ def write_lines(lines: DataFrame, out_dir: str, run_id: str, keys: tuple = ("sho
 
     ``run_id`` names the delivery, for example the day of the export. Keys are written in ``groups`` by hash, and
     each finished group leaves a marker for this ``run_id``. After a stop, the same call goes on with the
-    groups that are missing; a new ``run_id`` writes all files anew. Files of keys that have no lines any more
-    are left alone. Returns the number of groups written by this call.
+    groups that are missing; a new ``run_id`` writes all files anew. Files of earlier deliveries whose keys have no lines any more stay
+    where they are, so ``delivered_files`` names those that belong to a delivery. Returns the number of groups written by this call.
     """
     spark, written = lines.sparkSession, 0
     for group in pending_groups(spark, out_dir, run_id, groups):
@@ -105,6 +109,16 @@ def write_lines(lines: DataFrame, out_dir: str, run_id: str, keys: tuple = ("sho
         (own.repartition(*keys).sortWithinPartitions(*keys, "line_no").select(*keys, "text")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
          .option("compression", "gzip" if compressed else "none").text(out_dir))
+        own.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")).coalesce(1).write.mode("overwrite").parquet(_manifest(out_dir, run_id, group))
         fs.create(marker, True).close()
         written += 1
     return written
+
+
+def _manifest(out_dir: str, run_id: str, group: int | str) -> str:
+    return f"{out_dir}/_delivered/{run_id}/group={group}"
+
+
+def delivered_files(spark, out_dir: str, run_id: str) -> DataFrame:
+    """The keys of the files that a delivery wrote, and their number of lines."""
+    return spark.read.parquet(_manifest(out_dir, run_id, "*"))

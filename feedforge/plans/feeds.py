@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions.text import blank
@@ -12,7 +12,7 @@ from feedforge.operators.enrich import enrich, extra_field_values
 from feedforge.operators.feed import DEFAULT_COLUMNS, FEED_KEY, default_columns, products_spine
 from feedforge.operators.filters import published_predicate
 from feedforge.operators.rollups import presentment_prices_json
-from feedforge.operators.sinks import header_line, numbered_lines, render_line, write_lines
+from feedforge.operators.sinks import numbered_lines, write_lines
 from feedforge.operators.sizing import broadcast_if_small
 from feedforge.sources.catalog import Catalog
 from feedforge.spec import FeedSpec
@@ -233,14 +233,7 @@ def write_feed(feed: DataFrame, out_dir: str, run_id: str, keys: tuple = ("shop_
     """
     columns = [c for c in feed.columns if c not in keys]
     numbers = {"_product": F.col("item_group_id").try_cast("bigint"), "_variant": F.col("id").try_cast("bigint")}
-    ranked = feed.withColumns(numbers)
-    if keys == ("shop_id",):
-        lines = numbered_lines(ranked, columns, list(numbers), spec.dialect)
-    else:
-        text = ranked.select(*keys, *numbers, render_line([F.col(c) for c in columns], spec.dialect).alias("text"))
-        place = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in numbers])
-        header = text.select(*keys).distinct().select(*keys, F.lit(1).alias("line_no"), F.lit(header_line(columns, spec.dialect)).alias("text"))
-        lines = header.unionByName(text.select(*keys, (F.row_number().over(place) + 1).alias("line_no"), "text"))
+    lines = numbered_lines(feed.withColumns(numbers), columns, list(numbers), spec.dialect, keys)
     return write_lines(lines, out_dir, run_id, keys, spec.output_compressed)
 
 

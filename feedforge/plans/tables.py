@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedforge.functions.gid import last_segment
 from feedforge.functions.jsonfmt import json_object
-from feedforge.session import new_folder
+from feedforge.operators.sinks import with_header, write_lines
+from feedforge.session import new_folder, stage
 from feedforge.sources import entities as E
 from feedforge.sources.catalog import Catalog
 from feedforge.sources.exports import EXPORT_RULES, export_records
@@ -186,6 +187,24 @@ def contextual_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.coalesce(pricing, F.lit("null")).alias("contextual_price"))
 
 
+def write_contextual_prices(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> DataFrame:
+    """Write the contextual price feed as one CSV per shop and country, with a header and quotes only where they are needed.
+
+    Returns the feed. See ``write_lines`` for ``run_id`` and what happens after a stop.
+    """
+    feed = stage(contextual_price_feed(spark, data_dir), "contextual-prices")
+    cell = lambda c: F.when(F.col(c).rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.col(c))
+    keys = ("shop_id", "country")
+    rows = feed.select(*keys, "file", F.col("line_no").alias("line"), F.concat_ws(",", cell("id"), cell("contextual_price")).alias("text"))
+    write_lines(with_header(rows, "id,contextual_price", ["file", "line"], keys), out_dir, run_id, keys)
+    return feed
+
+
+def contextual_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contextual price feed, written as CSV files into a new folder beside the staged tables."""
+    return write_contextual_prices(spark, data_dir, new_folder(spark, "contextual-price-files"), "run")
+
+
 # Reference SQL (DuckDB, tables registered as views) for shop_table.
 SHOP_TABLE_SQL = """
 WITH s AS (
