@@ -14,6 +14,7 @@ from feedforge.operators.filters import published_predicate
 from feedforge.operators.rollups import presentment_prices_json
 from feedforge.operators.sinks import numbered_lines, write_lines
 from feedforge.operators.sizing import broadcast_if_small
+from feedforge.session import new_folder, stage
 from feedforge.sources.catalog import Catalog
 from feedforge.spec import FeedSpec
 
@@ -255,6 +256,40 @@ def country_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("shop_id", "country", *DEFAULT_COLUMNS, "currency")
 
 
+#: Translation keys and the feed columns whose text they replace.
+TRANSLATED = {"title": "parent_title", "body_html": "description", "product_type": "product_type"}
+
+
+def localized_rows(cat: Catalog) -> DataFrame:
+    """The default feed once for each locale that a product is translated into, with the translated texts.
+
+    Of several entries with one locale and key the last counts; a null value is no translation. Texts without a translation stay as they are.
+    """
+    last = lambda key: F.max(F.when(F.col("key") == key, F.struct("position", "value")))["value"].alias(f"_{key}")
+    texts = cat.translations.where(F.col("locale").isNotNull() & F.col("key").isin(*TRANSLATED))
+    texts = texts.groupBy(F.col("shop_id").alias("_shop"), F.col("product_id").alias("_product"), "locale").agg(*[last(key) for key in TRANSLATED])
+    texts = texts.where(F.coalesce(*[F.col(f"_{key}") for key in TRANSLATED]).isNotNull())
+    rows = products_spine(cat, FeedSpec())
+    rows = rows.join(texts, (F.col("shop_id") == F.col("_shop")) & (F.col("product_number") == F.col("_product")))
+    rows = rows.withColumns({column: F.coalesce(f"_{key}", column) for key, column in TRANSLATED.items()})
+    return default_columns(rows, ["locale"]).select("shop_id", "locale", *DEFAULT_COLUMNS)
+
+
+def write_localized_feed(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> DataFrame:
+    """Write the localized feed as one delimited file per shop and locale, header first, and return it.
+
+    See ``write_lines`` for ``run_id`` and what happens after a stop.
+    """
+    feed = stage(localized_rows(Catalog(spark, data_dir)), "localized-feed")
+    write_feed(feed, out_dir, run_id, ("shop_id", "locale"))
+    return feed
+
+
+def localized_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The localized feed, written as files into a new folder beside the staged tables."""
+    return write_localized_feed(spark, data_dir, new_folder(spark, "localized-feed-files"), "run")
+
+
 def field_list_feed(spark: SparkSession, data_dir: str,
                     fields: tuple = ("brand", "parent_title", "sku", "price", "link", "sku", "noSuchField"),
                     prepend: tuple = ("promotion_id",), append: tuple = ("custom_label",),
