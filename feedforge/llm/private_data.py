@@ -26,6 +26,9 @@ FORMATS = {
     "phone": r"(?<![\w.@-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}" + END,
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in FORMATS.values())
+#: How card numbers start and are usually grouped, by the number of groups.
+ISSUERS = r"(?:2[2-7]|3[0-689]|4|5[1-5]|6)"
+CARD_GROUPS = {1: r"\d{13,19}", 4: r"\d{4}(?:[ -]\d{4}){3}", 3: r"\d{4}[ -]\d{6}[ -]\d{5}"}
 ROUNDS = 8
 
 #: Dates from 1900-01-01 to 2100-01-01 are permuted; their number is 150 * 487.
@@ -108,32 +111,60 @@ def _date(match: Column, key: str) -> Column:
         (r"^\d{4}", "yyyy-MM-dd"), (r"^\d\d-", "dd-MM-yyyy"), (r"^\d\d-", "MM-dd-yyyy"))])
 
 
+def _is_card(digits: Column) -> Column:
+    """Whether digits have the length and the check digit of a card number."""
+    return F.char_length(digits).between(13, 19) & (F.substring(digits, -1, 1) == check_digit(F.substring(digits, F.lit(1), F.char_length(digits) - 1)))
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
 def _card(number: Column, key: str) -> Column:
     """The pseudonym of a card number, null if it has a wrong length or check digit."""
-    def valid(digits: Column) -> Column:
-        body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
-        other = _once(permuted_digits(body, key, "card"), lambda b: F.concat(b, check_digit(b)))
-        return F.when(F.char_length(digits).between(13, 19) & (F.substring(digits, -1, 1) == check_digit(body)), _in_format(number, other))
+    def other(digits: Column) -> Column:
+        body = permuted_digits(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key, "card")
+        return F.when(_is_card(digits), _in_format(number, _once(body, lambda b: F.concat(b, check_digit(b)))))
+
+    return _once(_digits(number), other)
 
-    return _once(F.regexp_replace(number, "[^0-9]", ""), valid)
+
+def _usual_cards(numbers: Column) -> Column:
+    """(first, end) of all valid cards in the usual groups; they may overlap."""
+    def at(i: Column) -> Column:
+        def fits(n: int, groups: str) -> Column:
+            text = F.array_join(F.slice(numbers, i + 1, n), "")
+            return F.when(text.rlike(f"^[ -]?(?={ISSUERS}){groups}$"), F.when(_is_card(_digits(text)), F.struct(i.alias("first"), (i + n).alias("end"))))
+        return F.coalesce(*[fits(n, groups) for n, groups in CARD_GROUPS.items()])
+
+    return F.filter(F.transform(F.sequence(F.lit(0), F.size(numbers) - 1), at), lambda card: card.isNotNull())
 
 
 def _cards(match: Column, key: str) -> Column:
     """(kinds, text) of a run of numbers with all its cards replaced, null if it has none.
 
-    Expiry dates, security codes and other numbers may stand beside a card. So from each number on, the
-    longest valid card that ends with a number is taken, and the search goes on behind it.
+    Expiry dates, security codes and other numbers may stand beside a card. So cards in the usual groups come first. Between them, the
+    longest valid card from each number on is taken, and the search goes on behind it. Where two usual cards overlap, only one can be
+    right; the first is taken, and the other's remaining numbers are permuted too, so that no part of a card stays readable.
     """
-    def replaced(numbers: Column) -> Column:
+    def replaced(run: Column) -> Column:
+        numbers, usual = run["numbers"], run["usual"]
+
         def longest(i: Column) -> Column:
-            ends = F.sequence(F.lit(1), F.least(F.lit(19), F.size(numbers) - i))
+            own = F.try_element_at(F.filter(usual, lambda card: card["first"] == i), F.lit(1))["end"] - i
+            room = F.coalesce(F.try_element_at(F.filter(usual, lambda card: card["first"] > i), F.lit(1))["first"], F.size(numbers)) - i
+            ends = F.when(own.isNotNull(), F.array(own)).otherwise(F.sequence(F.lit(1), F.least(F.lit(19), room)))
             cards = F.transform(ends, lambda n: F.struct(n.alias("n"), _card(F.array_join(F.slice(numbers, i + 1, n), ""), key).alias("text")))
             return F.try_element_at(F.filter(cards, lambda c: c["text"].isNotNull()), F.lit(-1))
 
         def step(done: Column, i: Column) -> Column:
+            number = F.get(numbers, i)
+            in_other = F.exists(usual, lambda card: (card["first"] < i) & (i < card["end"]))
+            rest = F.when(in_other, _in_format(number, permuted_digits(_digits(number), key, "number"))).otherwise(number)
+
             def extended(card: Column) -> Column:
                 return F.struct(F.when(card.isNull(), done["kinds"]).otherwise(F.array_append(done["kinds"], F.lit("card"))).alias("kinds"),
-                                F.concat(done["text"], F.coalesce(card["text"], F.get(numbers, i))).alias("text"),
+                                F.concat(done["text"], F.coalesce(card["text"], rest)).alias("text"),
                                 (i + F.coalesce(card["n"], F.lit(1))).alias("next"))
             return F.when(i < done["next"], done).otherwise(_once(longest(i), extended))
 
@@ -141,7 +172,8 @@ def _cards(match: Column, key: str) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(numbers) - 1), start, step,
                            lambda done: F.when(F.size(done["kinds"]) > 0, F.struct(done["kinds"], done["text"])))
 
-    return _once(F.regexp_extract_all(match, F.lit("[ -]?[0-9]+"), F.lit(0)), replaced)
+    numbers = F.regexp_extract_all(match, F.lit("[ -]?[0-9]+"), F.lit(0))
+    return _once(_once(numbers, lambda n: F.struct(n.alias("numbers"), _usual_cards(n).alias("usual"))), replaced)
 
 
 def _phone(match: Column, key: str) -> Column:

@@ -1,5 +1,6 @@
 """All persons' data here are made up for the tests."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -48,6 +49,23 @@ def test_cards_beside_other_numbers(documents):
     assert new[5].text.startswith(other_spaced) and "2027-12-01" not in new[5].text and new[6].text == texts[6]
 
 
+def test_no_part_of_a_card_stays_among_random_numbers(documents):
+    rng, texts, places = random.Random(5), [], []
+    for i in range(240):
+        body = "4" + "".join(rng.choices("0123456789", k=14))
+        card = next(body + d for d in "0123456789" if luhn(body + d))
+        grouped = card if i % 3 == 0 else " -"[i % 2].join(card[j:j + 4] for j in range(0, 16, 4))
+        around = [" ".join(str(rng.randrange(10 ** (size - 1), 10**size)) for size in rng.choices((2, 3, 4), k=rng.randrange(4))) for _ in range(2)]
+        texts.append(f"{around[0]} {grouped} {around[1]}".strip())
+        places.append((texts[-1].index(grouped), grouped))
+    rows = pseudonymise(documents(texts), "key").orderBy("doc_id").collect()
+    for row, (start, card) in zip(rows, places):
+        new = row.text[start:start + len(card)]
+        same = [a == b for a, b in zip(re.sub(r"\D", "", card), re.sub(r"\D", "", new))]
+        assert "card" in row.private_kinds and sum(same) <= 8, (row.text, card)  # chance alone leaves one or two digits of sixteen
+        assert not any(all(same[i:i + 4]) for i in range(0, 16, 4)), (row.text, card)
+
+
 def test_other_columns_and_empty_table(documents):
     docs = documents(["call +1 (569) 555-6633"]).withColumn("n_private", F.lit("old"))
     out = pseudonymise(docs, "key")
