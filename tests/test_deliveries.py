@@ -1,5 +1,6 @@
 """What writers leave behind when they are stopped, meet a conflict or deliver again. All rows are made up for the tests."""
 
+import csv
 import datetime
 
 import pytest
@@ -7,10 +8,10 @@ import pytest
 from feedforge.operators.sinks import delivered_files
 from feedforge.operators.upsert import ConflictingBatch
 from feedforge.operators.versions import VersionConflict, latest_version, publish_version, read_version
-from feedforge.plans import tables
+from feedforge.plans import columns, tables
 from feedforge.plans.feeds import write_feed
 from feedforge.plans.prices import merge_prices
-from tests.conftest import LINE_SCHEMA, lines
+from tests.conftest import LINE_SCHEMA, SHOP_SCHEMA, lines
 
 G = "gid://store/"
 PRICES = "update_id long, shop_id long, variant_id long, batch_id long, changed_at timestamp, received_at timestamp, payload string"
@@ -56,3 +57,18 @@ def test_contextual_prices_as_csv(spark, landed, tmp_path):
     d = landed({"contextual_price_export": ("shop_id long, country string, file string, line_no long, line string", rows)})
     assert tables.write_contextual_prices(spark, d, str(tmp_path / "csv"), "run").count() == 2
     assert [r.value for r in spark.read.text(str(tmp_path / "csv/shop_id=1/country=US")).collect()] == ["id,contextual_price", '"x,y","{""price"":null}"', "3,null"]
+
+
+def test_wide_files_have_their_own_header(spark, landed, tmp_path):
+    product = lambda i: f'{{"id":"{G}Product/{i}","title":"T","publishedAt":"2026-01-01T00:00:00Z"}}'
+    variant = lambda i, name, value: f'{{"id":"{G}ProductVariant/{i}","selectedOptions":[{{"name":"{name}","value":"{value}"}}]}}'
+    export = lines(1, "p", [product(1), variant(10, "Cut", r'a \"b\"'), variant(9, "Size", "L")]) + lines(2, "q", [product(2)])
+    text = '{"id":"gid://store/Product/2","translations":[{"locale":"de","key":"title","value":"T, neu"}]}'
+    empty = (LINE_SCHEMA, [])
+    d = landed({"product_export": (LINE_SCHEMA, export), "metafield_export": empty, "translation_export": (LINE_SCHEMA, lines(2, "t", [text])), "shops": (SHOP_SCHEMA, [])})
+    returned = columns.write_wide_feed(spark, d, str(tmp_path / "out"), "run").orderBy("shop_id", "line_no").collect()
+    assert [(r.shop_id, r.line_no) for r in returned] == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+    files = {shop: list(csv.reader(r.value for r in spark.read.text(str(tmp_path / f"out/shop_id={shop}")).collect())) for shop in (1, 2)}
+    assert files[1][0][:2] == files[2][0][:2] == ["id", "item_group_id"]
+    assert files[1][0][-3:] == ["variant_cut", "variant_size", "presentment_prices"] and [(r[0], *r[-3:-1]) for r in files[1][1:]] == [("9", "", "L"), ("10", 'a "b"', "")]
+    assert files[2][0][-2] == "presentment_prices" and files[2][1][:2] == ["", "2"] and files[2][1][-1] == "T, neu"

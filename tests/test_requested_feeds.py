@@ -77,8 +77,10 @@ def test_blobs_and_collections(spark, data_dir, built):
 
 
 def test_wide_feed(spark, data_dir, built):
-    expected = {(r.shop_id, r.id, r.item_group_id): dict(zip(r.columns, r.cells)) for r in
-                columns.split_column_feed(spark, data_dir).collect()}
+    wide = columns.wide_feed(Catalog(spark, data_dir))
+    rows = wide.rows.join(wide.names, "shop_id", "left").select("shop_id", "cells", columns.wide_columns().alias("columns")).collect()
+    assert all(len(r.columns) == len(r.cells) for r in rows)
+    expected = {(r.shop_id, *r.cells[:2]): dict(zip(r.columns, r.cells)) for r in rows}
     got = {(shop, cells["id"], cells["item_group_id"]): cells for shop, cells in built["wide"]}
     assert got.keys() == expected.keys()
     for key, cells in got.items():
