@@ -24,8 +24,9 @@ from feedforge.llm.encoders import TokenizerFile, encoder, read_tokenizer
 from feedforge.session import read_table, stage
 
 SEQUENCE_TOKENS = 1024
-WINDOW_TOKENS = 1 << 20
-#: Sources with a queue of their own; smaller ones share as many further queues.
+#: A source gets about so many tokens in a row on average, so that a sequence holds several sources.
+STRETCH_TOKENS = 512
+#: So many sources have a queue of their own, besides those with a target; smaller ones share as many further queues.
 OWN_QUEUES = 1000
 
 ENCODED = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("part", pa.int32()),
@@ -92,12 +93,13 @@ def _wide(stored: bytes) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, targets: dict[str, float] | None = None,
-         sequence_tokens: int = SEQUENCE_TOKENS, window_tokens: int = WINDOW_TOKENS, separator: int = 0) -> DataFrame:
+         sequence_tokens: int = SEQUENCE_TOKENS, window_tokens: int | None = None, separator: int = 0) -> DataFrame:
     """Pack all documents (doc_id, source, text) into sequences of ``sequence_tokens`` tokens.
 
     ``targets`` maps sources to the shares of a window that they should fill. By default, and for
     sources it doesn't name, that is the source's share of all tokens, so that every window looks
-    like the corpus. A source that runs dry leaves the rest of its share to the others.
+    like the corpus. A source that runs dry leaves the rest of its share to the others. By default, a window is as many whole
+    sequences as give each queue ``STRETCH_TOKENS`` on average, so the mixture holds within a few neighbouring sequences.
 
     A document is its token ids and then ``separator``. It is cut where a window or a sequence
     ends. Returns one row per piece: doc_id, start and length within the document, ids_crc32 (of
@@ -112,13 +114,15 @@ def pack(docs: DataFrame, tokenizer_path: str, targets: dict[str, float] | None
     totals = stage(encoded.groupBy("source", "part").agg(F.sum("n").alias("n")), "queue-parts")
 
     largest = totals.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()
+    own = sorted({r["source"] for r in largest} | set(targets or {}))
     shared = F.concat(F.lit("\x00"), F.pmod(F.xxhash64("source"), F.lit(OWN_QUEUES)).cast("string"))
-    queue = F.when(F.col("source").isin([r["source"] for r in largest]), F.col("source")).otherwise(shared)
+    queue = F.when(F.col("source").isin(own), F.col("source")).otherwise(shared)
     parts = totals.withColumn("queue", queue)
-    before = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     parts = stage(parts.withColumn("queue_start", F.coalesce(F.sum("n").over(before), F.lit(0))), "queue-starts")
 
     sizes = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).orderBy("queue").collect()}
+    window_tokens = window_tokens or sequence_tokens * max(1, -(-STRETCH_TOKENS * len(sizes) // sequence_tokens))
     queues, number = _quanta(sizes, targets or {}, window_tokens), {name: i for i, name in enumerate(sizes)}
 
     def cut(batches):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedforge.llm import packing
 from feedforge.llm.packing import pack
 
 
@@ -48,6 +49,20 @@ def test_windows_keep_the_target_shares(documents, path):
     assert {r.a: r.n for r in first.collect()} == {True: 3000, False: 1000}
 
 
+def test_sequences_mix_sources_by_default(documents, path):
+    docs = documents(["word " * 500] * 12, source="a").union(documents(["word " * 250] * 12, first=100, source="b"))
+    pieces = pack(docs, path).withColumn("source", F.when(F.col("doc_id") < 100, "a").otherwise("b"))
+    rows = pieces.groupBy("sequence_id").pivot("source", ["a", "b"]).sum("length").orderBy("sequence_id").collect()
+    assert len(rows) == 9 and all(0.6 < r.a / (r.a + r.b) < 0.73 for r in rows[:-1])
+
+
+def test_small_sources_with_a_target_have_their_own_queue(documents, path, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    docs = documents(["word " * 500] * 12, source="a").union(documents(["word " * 500] * 4, first=100, source="b")).union(documents(["word " * 500] * 3, first=200, source="c"))
+    first = pack(docs, path, targets={"c": 0.5, "a": 0.25, "b": 0.25}, sequence_tokens=100, window_tokens=400).where("sequence_id < 20")
+    assert {r.source: r.n for r in first.groupBy(F.floor(F.col("doc_id") / 100).alias("source")).agg(F.sum("length").alias("n")).collect()} == {0: 500, 1: 500, 2: 1000}
+
+
 def test_empty_table_and_bad_target(documents, path):
     assert pack(documents([]), path).count() == 0
     with pytest.raises(ValueError):
