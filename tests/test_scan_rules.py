@@ -33,6 +33,18 @@ def test_first_record_of_an_id_wins_and_positional_children_find_it(spark, lande
     assert [(r.variant_id, r.amount) for r in cat.prices.collect()] == [(9, "2")]
 
 
+def test_keys_need_no_payload(spark, landed):
+    """Keys are those of the records, for repeated ids, orphans and children by position too, and don't come from the landed lines."""
+    texts = [f'{{"id":"{G}Product/1"}}', f'{{"id":"{G}ProductVariant/9"}}', f'{{"id":"{G}Product/1"}}', f'{{"id":"{G}ProductVariant/9","__parentId":"{G}Product/1"}}',
+             f'{{"id":"{G}ProductVariant/7","__parentId":"{G}Product/5"}}', f'{{"id":"{G}Product/2"}}', "{"]
+    d = landed({"metafield_export": (LINE_SCHEMA, lines(1, "f", texts))})
+    records, kinds = export_records(spark, d, "metafield_export"), ("product", "productvariant")
+    keys = records.keys_of_kind(*kinds)
+    assert sorted(keys.collect()) == sorted(records.of_kind(*kinds).select(*keys.columns).collect())
+    assert sorted((r.line_no, r.record_id) for r in keys.collect()) == [(1, 1), (2, 9), (6, 2)]
+    assert not any("metafield_export.parquet" in f for f in Catalog(spark, d).metafield_owners.inputFiles())
+
+
 def test_collection_metafields_are_not_repeated(spark, landed):
     field = f'{{"id":"{G}Metafield/5","key":"k","value":"v","__parentId":"{G}Collection/1"}}'
     d = landed({"collection_export": (LINE_SCHEMA, lines(1, "f", [f'{{"id":"{G}Collection/1"}}', field, field]))})
