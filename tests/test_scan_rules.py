@@ -33,6 +33,19 @@ def test_first_record_of_an_id_wins_and_positional_children_find_it(spark, lande
     assert [(r.variant_id, r.amount) for r in cat.prices.collect()] == [(9, "2")]
 
 
+def test_lines_are_parsed_once_for_all_tables(spark, landed):
+    """With kept payload, tables give the same rows and no longer read the landed lines."""
+    texts = [f'{{"id":"{G}Product/1","title":"first"}}', f'{{"id":"{G}ProductVariant/9","price":"1.00"}}', '{"price":{"amount":"2","currencyCode":"EUR"}}',
+             f'{{"id":"{G}Product/1","title":"later"}}', f'{{"id":"{G}MediaImage/3","preview":{{"image":{{"url":"u"}}}}}}',
+             f'{{"id":"{G}ProductVariant/7","__parentId":"{G}Product/5"}}', f'{{"publication":{{"id":"{G}Publication/4"}}}}', "{"]
+    d = landed({"product_export": (LINE_SCHEMA, lines(1, "f", texts))})
+    plain, kept = Catalog(spark, d), Catalog(spark, d, keep_payload=True)
+    for table in ("products", "variants", "media", "publications", "prices"):
+        rows = getattr(kept, table)
+        assert rows.collect() == getattr(plain, table).collect() != []
+        assert not any("product_export.parquet" in f for f in rows.inputFiles())
+
+
 def test_keys_need_no_payload(spark, landed):
     """Keys are those of the records, for repeated ids, orphans and children by position too, and don't come from the landed lines."""
     texts = [f'{{"id":"{G}Product/1"}}', f'{{"id":"{G}ProductVariant/9"}}', f'{{"id":"{G}Product/1"}}', f'{{"id":"{G}ProductVariant/9","__parentId":"{G}Product/1"}}',
