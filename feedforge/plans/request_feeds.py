@@ -56,7 +56,7 @@ def run_requests(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
     the files that are missing. Rejected export lines go to a quarantine table in the checkpoint folder; with ``on_error='fail'``
     they stop the run before it writes anything.
     """
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir, keep_payload=True)
     requests = stage(accepted_requests(cat), "all-requests")
     accepted = requests.where("status = 'accepted'").drop("status", "reason")
     runs = {compressed: f"{run_id}-{'gzip' if compressed else 'plain'}" for compressed in (False, True)}
