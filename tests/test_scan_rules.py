@@ -8,6 +8,7 @@ from feedforge.functions.text import plain_number
 from feedforge.operators.taxes import tax_rates_json
 from feedforge.plans import feeds, reports
 from feedforge.sources.catalog import Catalog
+from feedforge.sources.entities import levels_per_variant
 from feedforge.sources.exports import export_records
 from tests.conftest import LINE_SCHEMA, SHOP_SCHEMA, lines
 
@@ -58,6 +59,23 @@ def test_keys_need_no_payload(spark, landed):
     assert not any("metafield_export.parquet" in f for f in Catalog(spark, d).metafield_owners.inputFiles())
 
 
+def test_stock_rows_are_counted_by_keys(spark, landed):
+    """Levels count once for the variant that they name, that their item belongs to or that they follow. No payload is read for that."""
+    level = lambda n, parent: f'{{"id":"{G}InventoryLevel/{n}","__parentId":"{G}{parent}"}}'
+    item = f'"inventoryItem":{{"id":"{G}InventoryItem/10"}}'
+    stock = [f'{{"id":"{G}ProductVariant/1",{item}}}', level(100, "ProductVariant/1"), level(101, "InventoryItem/10"), level(100, "ProductVariant/1"),
+             f'{{"id":"{G}ProductVariant/2",{item}}}', level(102, "ProductVariant/9"), level(103, "InventoryItem/11"),
+             f'{{"id":"{G}ProductVariant/3"}}', f'{{"id":"{G}InventoryLevel/104"}}', f'{{"id":"{G}InventoryLevel/105"}}']
+    others = ("product_export", "metafield_export", "collection_export", "translation_export")
+    d = landed({"inventory_export": (LINE_SCHEMA, lines(1, "f", stock)), **{name: (LINE_SCHEMA, lines(2, "g", ["{"])) for name in others}})
+    levels = {r.variant_id: r.levels for r in levels_per_variant(export_records(spark, d, "inventory_export")).collect()}
+    assert levels == {1: 2, 2: 0, 3: 2}
+    assert {r.variant_id: r["count"] for r in Catalog(spark, d).inventory_levels.groupBy("variant_id").count().collect()} == {1: 2, 3: 2}
+    counts = reports.feed_row_counts(spark, d)
+    assert [(r.shop_id, r.inventory_rows, r.exploded_rows) for r in counts.collect()] == [(1, 3, 5)]
+    assert not any("inventory_export.parquet" in f for f in counts.inputFiles())
+
+
 def test_collection_metafields_are_not_repeated(spark, landed):
     field = f'{{"id":"{G}Metafield/5","key":"k","value":"v","__parentId":"{G}Collection/1"}}'
     d = landed({"collection_export": (LINE_SCHEMA, lines(1, "f", [f'{{"id":"{G}Collection/1"}}', field, field]))})
